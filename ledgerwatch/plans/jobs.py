@@ -154,9 +154,9 @@ def connection_smoke(inp: Inputs, as_of: datetime, name: str = ROLLUP_VIEW_NAME)
 
 
 def store_rollup(rollup_df: DataFrame, path: str) -> None:
-    """Write a rollup as a keyed table partitioned by posting day."""
-    upsert_by_key(rollup_df.withColumn("posted_day", F.to_date("posted_at")), path,
-                  rollup.ROLLUP_KEYS, "posted_day")
+    """Write a rollup as a keyed table partitioned by posting month."""
+    upsert_by_key(rollup_df.withColumn(rollup.ROLLUP_PARTITION, rollup.rollup_partition()), path,
+                  rollup.ROLLUP_KEYS, rollup.ROLLUP_PARTITION)
 
 
 def merge_into_rollup(new_lines: DataFrame, accounts: DataFrame, as_of: datetime, path: str) -> None:
@@ -167,19 +167,20 @@ def merge_into_rollup(new_lines: DataFrame, accounts: DataFrame, as_of: datetime
     none is removed) and rewritten.
     """
     spark = new_lines.sparkSession
+    part = rollup.ROLLUP_PARTITION
     delta = rollup.aggregate(rollup.rollup_lines(new_lines, accounts, as_of)) \
-        .withColumn("posted_day", F.to_date("posted_at"))
+        .withColumn(part, rollup.rollup_partition())
     delta = frozen(delta)
     if path_exists(spark, path):
         current = spark.read.option("basePath", path).parquet(path)
-        touched = delta.select("posted_day").distinct()
-        old = current.join(F.broadcast(touched), "posted_day", "left_semi")
+        touched = delta.select(part).distinct()
+        old = current.join(F.broadcast(touched), part, "left_semi")
         both = old.unionByName(delta.select(*old.columns))
-        delta = (both.groupBy(*rollup.ROLLUP_KEYS, "posted_day")
+        delta = (both.groupBy(*rollup.ROLLUP_KEYS, part)
                  .agg(F.sum("amount").cast("decimal(29,2)").alias("amount")))
     merged = frozen(delta)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("posted_day").parquet(path))
+     .partitionBy(part).parquet(path))
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:

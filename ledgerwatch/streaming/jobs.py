@@ -45,8 +45,8 @@ def run_rollup_stream(spark: SparkSession, source: str, accounts: DataFrame, as_
     sums = rollup.aggregate(lines)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        upsert_by_key(batch.withColumn("posted_day", F.to_date("posted_at")), result,
-                      rollup.ROLLUP_KEYS, "posted_day")
+        upsert_by_key(batch.withColumn(rollup.ROLLUP_PARTITION, rollup.rollup_partition()), result,
+                      rollup.ROLLUP_KEYS, rollup.ROLLUP_PARTITION)
 
     query = (sums.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
