@@ -58,8 +58,15 @@ def export_csv(anomalies: DataFrame, folder: str, detected_at: datetime) -> str:
     return path
 
 
+# Reading, an unquoted empty field stands for NULL and a quoted one for "".
+# Spark maps a field to NULL when it equals ``nullValue``; a marker that an
+# export never contains keeps the two apart.
+READ_NULL_MARKER = "\u0000<null>\u0000"
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back with its declared schema."""
     opts = dict(CSV_OPTIONS)
     opts["emptyValue"] = ""
+    opts["nullValue"] = READ_NULL_MARKER
     return spark.read.schema(CSV_SCHEMA).options(**opts).option("mode", "FAILFAST").csv(path)
