@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.config import DEFAULT_LOOKBACK_DAYS, SWEEP_LOOKBACK_DAYS, SWEEP_THRESHOLDS
-from ledgerwatch.functions.columns import flag_test
+from ledgerwatch.functions.columns import exact_decimal
 from ledgerwatch.operators.execution import is_bounded
 from ledgerwatch.operators.windows import SlicedLedger, WindowSpec, windows_frame
 
@@ -55,9 +55,8 @@ class Replay:
     def empty(self, schema: str) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
-    def flagged(self, threshold: float) -> DataFrame:
-        scored = self.sliced.scored_pairs(threshold)
-        return scored.where(F.col("is_anomaly"))
+    def flagged(self, threshold: float, stats: DataFrame | None = None) -> DataFrame:
+        return self.sliced.flagged_pairs(threshold, stats)
 
     def late_pairs(self) -> DataFrame:
         """Pairs whose posting was loaded after the window's run time."""
@@ -93,8 +92,7 @@ def replay_run_counts(postings: DataFrame, accounts: DataFrame, schedule: DataFr
     """Per run: working-set size, anomalies flagged and their exact amount."""
     rp = Replay(postings, accounts, schedule, days)
     stats = rp.sliced.window_stats()
-    return _run_counts(rp, stats, rp.sliced.scored_pairs(threshold, stats=stats)
-                       .where(F.col("is_anomaly")))
+    return _run_counts(rp, stats, rp.flagged(threshold, stats))
 
 
 def replay_as_known(postings: DataFrame, accounts: DataFrame, schedule: DataFrame,
@@ -114,9 +112,11 @@ def replay_as_known(postings: DataFrame, accounts: DataFrame, schedule: DataFram
                      (F.col("total_amount") - _zero_money("late_total")).cast("decimal(29,2)")
                      .alias("total_amount"))
              .where(F.col("txn_count") > 0))
-    pairs = (rp.sliced.pairs().join(F.broadcast(rp.window_frame), "window_id")
-             .where(F.col("loaded_at") <= F.col("hi")).drop("lo", "hi"))
-    flagged = rp.sliced.scored_pairs(threshold, stats=known, pairs=pairs).where(F.col("is_anomaly"))
+    def known_only(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(F.broadcast(rp.window_frame), "window_id")
+                .where(F.col("loaded_at") <= F.col("hi")).drop("lo", "hi"))
+
+    flagged = rp.sliced.flagged_pairs(threshold, stats=known, pair_filter=known_only)
     return _run_counts(rp, known, flagged)
 
 
@@ -169,7 +169,7 @@ def lookback_sweep(postings: DataFrame, accounts: DataFrame, as_of: datetime, th
     specs = [WindowSpec(i, as_of - timedelta(days=d), None) for i, d in enumerate(lookbacks)]
     sliced = SlicedLedger(postings, accounts, specs)
     stats = sliced.window_stats()
-    flagged = sliced.scored_pairs(threshold, stats=stats).where(F.col("is_anomaly"))
+    flagged = sliced.flagged_pairs(threshold, stats=stats)
     sizes = stats.groupBy("window_id").agg(F.sum("txn_count").alias("transactions"))
     hits = flagged.groupBy("window_id").agg(F.count(F.lit(1)).alias("anomalies"),
                                             F.sum("amount").alias("anomaly_amount"))
@@ -191,10 +191,17 @@ def threshold_sweep(baselined: DataFrame,
     the counts are then accumulated over at most ``len(thresholds)`` groups.
     """
     ts = sorted(float(t) for t in thresholds)
-    passes = F.lit(0)
-    for t in ts:
-        passes = passes + flag_test(F.col("amount"), F.col("txn_count"),
-                                    F.col("total_amount"), t).cast("int")
+    avg = F.col("total_amount").cast("double") / F.col("txn_count")
+    dev = (F.col("amount").cast("double") - avg) / avg * F.lit(100.0)
+    grid = F.array(*[F.lit(t) for t in ts])
+    factors = F.array(*[F.lit(Decimal(100) + exact_decimal(t)) for t in ts])
+    lhs = F.col("amount") * F.col("txn_count") * F.lit(100)
+    exact = F.size(F.filter(factors, lambda f: lhs >= F.col("total_amount") * f))
+    fast = F.size(F.filter(grid, lambda t: t <= dev))
+    near = F.exists(grid, lambda t: F.abs(dev - t) <= F.greatest(F.lit(1.0), F.abs(t)) * F.lit(1e-6))
+    # Far from every threshold the double deviation decides like the exact
+    # test; only rows within 1e-6 of one pay for the decimal arithmetic.
+    passes = F.when(near, exact).otherwise(fast)
     per_k = baselined.groupBy(passes.alias("k")).agg(F.count(F.lit(1)).alias("n"),
                                                      F.sum("amount").alias("amt"))
     total = baselined.agg(F.count(F.lit(1))).scalar()

@@ -124,6 +124,38 @@ class SlicedLedger:
         src = self.lines if lines is None else lines
         return src.join(F.broadcast(self.window_slices), "slice_id")
 
+    def candidates(self, threshold: float, stats: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+        """Working-set rows that could be flagged in at least one window.
+
+        A row is flagged in a window only if its amount reaches that window's
+        cutoff ``total * (100 + threshold) / (100 * count)``.  Rows below the
+        account's lowest cutoff over all windows are dropped before they are
+        copied to windows.  The bound is taken in doubles with a relative
+        margin far above their rounding error, so no flaggable row is lost;
+        the exact decimal test still decides every flag.
+        """
+        src = self.lines if lines is None else lines
+        factor = (100.0 + float(threshold)) / 100.0
+        cut = stats.groupBy("account_id").agg(
+            F.min(F.col("total_amount").cast("double") * F.lit(factor) / F.col("txn_count"))
+            .alias("_cut"))
+        margin = F.when(F.col("_cut") > 0, F.lit(1 - 1e-9)).otherwise(F.lit(1 + 1e-9))
+        return (src.join(dimension(cut, self._accounts_bounded()), "account_id")
+                .where(F.col("amount").cast("double") >= F.col("_cut") * margin)
+                .drop("_cut"))
+
+    def _accounts_bounded(self) -> bool:
+        return is_bounded(self.accounts.select("account_id"))
+
+    def flagged_pairs(self, threshold: float, stats: DataFrame | None = None,
+                      lines: DataFrame | None = None, pair_filter=None) -> DataFrame:
+        """Flagged (window, posting) pairs, copying only candidate rows to windows."""
+        st = self.window_stats() if stats is None else stats
+        pairs = self.pairs(self.candidates(threshold, st, lines))
+        if pair_filter is not None:
+            pairs = pair_filter(pairs)
+        return self.scored_pairs(threshold, stats=st, pairs=pairs).where(F.col("is_anomaly"))
+
     def scored_pairs(self, threshold: float, stats: DataFrame | None = None,
                      pairs: DataFrame | None = None) -> DataFrame:
         """Pairs with their window baseline, deviation and exact flag."""
