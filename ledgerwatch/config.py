@@ -7,7 +7,7 @@ can pass them around as one value.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 # Settings key that holds the threshold percentage, and the seeded default row.
@@ -72,7 +72,6 @@ class RunParams:
     setting_key: str = THRESHOLD_KEY
     alerts_enabled: bool = True
     preview_rows: int = ALERT_PREVIEW_ROWS
-    extra: dict = field(default_factory=dict)
 
     @property
     def detected(self) -> datetime:

@@ -8,7 +8,6 @@ writes nothing, and the write itself is one committed job.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -202,7 +201,3 @@ def replay_to_history(replayed: DataFrame, store: FindingsStore, threshold: floa
     order = [F.col("detected_at").asc()] + ledger_sort()
     rows = with_positions(projected, order, name="anomaly_id", start=findings.highest_id(store.read()))
     return store.append(frozen(rows.select(*[f.name for f in FINDINGS_SCHEMA.fields])))
-
-
-def export_path(folder: str, detected_at: datetime) -> str:
-    return os.path.join(folder, export.export_name(detected_at))
