@@ -72,6 +72,9 @@ class SlicedLedger:
         for w in windows:
             top = last if w.hi is None else index[w.hi + ONE_MICRO] - 1
             pairs.extend((w.window_id, s) for s in range(index[w.lo], top + 1))
+        if len(pairs) > broadcast_max_rows(self.spark):
+            raise ValueError(f"{len(pairs)} (window, slice) pairs exceed the broadcast bound; "
+                             "replay the windows in smaller batches")
         self.window_slices = self.spark.createDataFrame(pairs, "window_id long, slice_id int")
         days = []
         for i in range(last):
