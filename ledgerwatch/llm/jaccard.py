@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.components import components
@@ -85,34 +85,43 @@ def _parts(row: np.ndarray, grams: np.ndarray, band: np.ndarray, percent: int) -
     return mix(content + mix(label.astype(np.uint64))), parts
 
 
-def _features(size: int, percent: int):
+def _features(size: int):
+    """Size, content hash and count vector of every text's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
                 n = len(piece)
                 row, grams = _sets(piece["text"], size)
-                count = np.bincount(row, minlength=n)
-                content = _summed(row, mix(grams), n)
                 point = np.bincount(row * COORDINATES + (grams % np.uint64(COORDINATES)).astype(np.int64),
                                     minlength=n * COORDINATES).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [piece["doc_id"], pa.array(np.bincount(row, minlength=n), pa.int64()),
+                     pa.array(_summed(row, mix(grams), n).view(np.int64)),
+                     pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * COORDINATES, point)],
+                    ["doc_id", "n_shingles", "content", "point"])
+    return run
+
+
+def _cells(size: int, percent: int):
+    """One row for every cell that a text's set belongs to."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch):
+                row, grams = _sets(piece["text"], size)
+                count = np.bincount(row, minlength=len(piece))
+                content = _summed(row, mix(grams), len(piece)).view(np.int64)
                 own = np.searchsorted(_BANDS, np.maximum(count, 1), "right") - 1
                 # The largest set that can be linked with this one may lie one band higher.
                 up = np.searchsorted(_BANDS, np.maximum(count, 1) * 100 // percent, "right") - 1
-                a, na = _parts(row, grams, np.where(count > 0, own, -1), percent)
-                b, nb = _parts(row, grams, np.where((count > 0) & (up > own), up, -1), percent)
-                order = np.argsort(np.concatenate([np.repeat(np.arange(n), na), np.repeat(np.arange(n), nb)]),
-                                   kind="stable")
-                cells = np.concatenate([a, b])[order].view(np.int64)
-                ends = np.concatenate([[0], np.cumsum(na + nb)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [piece["doc_id"], pa.array(count, pa.int64()), pa.array(content.view(np.int64)),
-                     pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * COORDINATES, point),
-                     pa.ListArray.from_arrays(ends, cells)],
-                    ["doc_id", "n_shingles", "content", "point", "cells"])
+                for band in (np.where(count > 0, own, -1), np.where((count > 0) & (up > own), up, -1)):
+                    cells, parts = _parts(row, grams, band, percent)
+                    yield pa.RecordBatch.from_arrays([pa.array(cells.view(np.int64)),
+                                                      pa.array(np.repeat(content, parts))], ["cell", "content"])
     return run
 
 
 def _contents(size: int):
+    """The sets themselves; half of each hash is enough to compare two sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
@@ -120,7 +129,7 @@ def _contents(size: int):
                 ends = np.searchsorted(row, np.arange(len(piece) + 1)).astype(np.int32)
                 content = _summed(row, mix(grams), len(piece)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(content), pa.ListArray.from_arrays(ends, grams.view(np.int64))], ["content", "grams"])
+                    [pa.array(content), pa.ListArray.from_arrays(ends, (grams >> np.uint64(32)).astype(np.uint32).view(np.int32))], ["content", "grams"])
     return run
 
 
@@ -197,7 +206,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, per
     wanted = frozen(pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
                     .join(sets.select("content", "doc_id"), "content"))
     texts = docs.join(wanted.select("doc_id"), "doc_id", "left_semi").select("text")
-    grams = frozen(texts.mapInArrow(_contents(size), "content long, grams array<long>").dropDuplicates(["content"]))
+    grams = frozen(texts.mapInArrow(_contents(size), "content long, grams array<int>").dropDuplicates(["content"]))
     both = _joined(_joined(pairs, "a", grams, {"grams": "grams_a"}), "b", grams, {"grams": "grams_b"})
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     return both.filter(shared * (100 + percent) >= (F.size("grams_a") + F.size("grams_b")) * percent).select("a", "b")
@@ -214,17 +223,17 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    rows = frozen(docs.mapInArrow(_features(size, percent), "doc_id long, n_shingles long, content long, "
-                                                            "point array<int>, cells array<long>"))
+    rows = frozen(docs.mapInArrow(_features(size), "doc_id long, n_shingles long, content long, point array<int>"))
     same = rows.filter("n_shingles > 0").groupBy("content").agg(
-        F.min("doc_id").alias("doc_id"), F.min(F.struct("n_shingles", "point", "cells")).alias("x"))
+        F.min("doc_id").alias("doc_id"), F.min(F.struct("n_shingles", "point")).alias("x"))
     sets = frozen(same.select("content", "doc_id", "x.*"))
     stats = {"n_shingles": "n", "point": "point"}
 
-    members = sets.select(F.explode("cells").alias("cell"), "content")
-    shared = frozen(members.groupBy("cell").agg(F.min("content").alias("a"), F.max("content").alias("z"))
-                    .filter("a < z").select("cell", "a"))
-    members = frozen(members.join(shared, "cell"))
+    # Even a third of all texts in one cell would be a small part of these narrow rows.
+    cell = Window.partitionBy("cell")
+    members = (docs.select("text").mapInArrow(_cells(size, percent), "cell long, content long")
+               .select("cell", "content", F.min("content").over(cell).alias("a"), F.max("content").over(cell).alias("z")))
+    members = frozen(members.filter("a < z").select("cell", "content", "a").distinct())
     pairs = members.filter("a != content").select("a", F.col("content").alias("b")).distinct()
     for side in "ab":
         pairs = _joined(pairs, side, sets, {c: f"{n}_{side}" for c, n in stats.items()})
