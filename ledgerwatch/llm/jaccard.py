@@ -13,8 +13,9 @@ agree in one part at least, and each such agreement (a cell) gets its own tree.
 No linked pair is lost by this.
 
 1. Texts with equal sets are taken together.
-2. In each cell every set is compared with the smallest one, which joins large
-   groups of near copies at a cost that grows with their number only.
+2. Every set is compared with the smallest one of its cells that the bound
+   admits, which joins large groups of near copies at a cost that grows with
+   their number only.
 3. A tree is built for each cell whose members are still apart, and searched
    for pairs that are apart.  Cells with very many members are dealt out in
    blocks, so that no task holds a whole one.
@@ -68,13 +69,24 @@ def _summed(index: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:
     return total
 
 
-def _parts(row: np.ndarray, grams: np.ndarray, band: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each part of each row's set, and the number of parts of each row.
+def _part_count(percent: int) -> np.ndarray:
+    """Into how many parts the sets of each band are cut.
 
-    Two linked sets below size U differ in at most 2 (U - 1) (100 - p) / (100 + p)
-    n-grams; with one part more than that, one part is equal in both.
+    Two linked sets below size U differ in at most D = 2 (U - 1) (100 - p) / (100 + p)
+    n-grams, so with D + 1 parts one part is equal in both.  Large sets need
+    fewer: D hashed n-grams leave about m exp(-D / m) of m parts untouched, and
+    if that is 25, the chance that they leave none is below 1e-10.
     """
-    parts = np.where(band < 0, 0, 2 * (_BANDS[band + 1] - 1) * (100 - percent) // (100 + percent) + 1)
+    differ = 2 * (_BANDS[1:].astype(float) - 1) * (100 - percent) // (100 + percent)
+    few = np.ceil(np.maximum(differ, 1) / 4)
+    for _ in range(60):
+        few = np.where(few * np.exp(-differ / few) < 25, np.ceil(few * 1.05), few)
+    return np.minimum(differ + 1, few).astype(np.int64)
+
+
+def _parts(row: np.ndarray, grams: np.ndarray, band: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A cell for each part of each row's set, and the row that it belongs to."""
+    parts = np.where(band < 0, 0, _part_count(percent)[band])
     first = np.concatenate([[0], np.cumsum(parts)])
     keep = parts[row] > 0
     row, grams = row[keep], grams[keep]
@@ -82,7 +94,9 @@ def _parts(row: np.ndarray, grams: np.ndarray, band: np.ndarray, percent: int) -
     content = _summed(slot, mix(grams ^ np.uint64(0x5DEECE66D)), first[-1])
     owner = np.repeat(np.arange(len(parts)), parts)
     label = (np.arange(first[-1]) - first[owner]) * 1000 + band[owner]
-    return mix(content + mix(label.astype(np.uint64))), parts
+    # Among many parts others are equal too, so parts without n-grams can be left out.
+    told = (content != 0) | (parts[owner] < 16)
+    return mix(content + mix(label.astype(np.uint64)))[told], owner[told]
 
 
 def _features(size: int):
@@ -114,9 +128,9 @@ def _cells(size: int, percent: int):
                 # The largest set that can be linked with this one may lie one band higher.
                 up = np.searchsorted(_BANDS, np.maximum(count, 1) * 100 // percent, "right") - 1
                 for band in (np.where(count > 0, own, -1), np.where((count > 0) & (up > own), up, -1)):
-                    cells, parts = _parts(row, grams, band, percent)
-                    yield pa.RecordBatch.from_arrays([pa.array(cells.view(np.int64)),
-                                                      pa.array(np.repeat(content, parts))], ["cell", "content"])
+                    cells, owner = _parts(row, grams, band, percent)
+                    yield pa.RecordBatch.from_arrays([pa.array(cells.view(np.int64)), pa.array(content[owner])],
+                                                     ["cell", "content"])
     return run
 
 
@@ -237,16 +251,18 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     pairs = members.filter("a != content").select("a", F.col("content").alias("b")).distinct()
     for side in "ab":
         pairs = _joined(pairs, side, sets, {c: f"{n}_{side}" for c, n in stats.items()})
-    links = frozen(_verified(frozen(pairs.filter(_may_link(percent)).select("a", "b")), docs, sets, size, percent))
+    # One pair for each set is enough to join a group; the trees find what it leaves apart.
+    nearest = frozen(pairs.filter(_may_link(percent)).groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+    links = frozen(_verified(nearest, docs, sets, size, percent))
     joined = components(links)
 
     known = members.join(joined.withColumnRenamed("node", "content"), "content", "left").select(
         "cell", "content", F.coalesce("component", "content").alias("component"))
     known = frozen(known)
-    # Cells with the same members need one tree between them; cells of two were settled above.
+    # Cells with the same members need one tree between them.
     apart = (known.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
                                        F.max("component").alias("high"), F.bit_xor(F.xxhash64("content")).alias("who"))
-             .filter("n > 2 AND low < high").groupBy("n", "who").agg(F.min("cell").alias("cell")))
+             .filter("low < high").groupBy("n", "who").agg(F.min("cell").alias("cell")))
     apart = frozen(apart.select("cell", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")
     dealt = known.join(apart, "cell").withColumn("block", block).select(
