@@ -28,14 +28,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.components import components
 from ledgerwatch.llm.text import mix, ngrams, pieces, words
 from ledgerwatch.operators.execution import frozen
 
-COORDINATES = 64
+COORDINATES = 256
+# Trees look at sums of so many coordinates first, and at all of them for what is left.
+FOLD = 4
 LEAF = 32
 # Members of a cell that one task compares with as many others.
 BLOCK = 4096
@@ -194,21 +196,31 @@ def _tree_pairs(percent: int):
     def run(group: pa.Table) -> pa.Table:
         points = np.array(group["point"].combine_chunks().flatten()).reshape(-1, COORDINATES)
         left, right = (np.flatnonzero(np.array(group[side])) for side in ("left", "right"))
-        tree, found = CountTree(points[right]), []
+        rough = points.reshape(len(points), -1, FOLD).sum(2)
+        tree, found, size = CountTree(rough[right]), [], points.sum(1)
         content, apart = np.array(group["content"]), np.array(group["component"])
         for i in range(0, len(left), 256):
-            a, b = tree.search(points[left[i:i + 256]], percent)
+            a, b = tree.search(rough[left[i:i + 256]], percent)
             a, b = left[i:i + 256][a], right[b]
             new = apart[a] != apart[b]
-            found.append(np.stack([np.minimum(content[a], content[b]), np.maximum(content[a], content[b])])[:, new])
+            a, b = a[new], b[new]
+            for j in range(0, len(a), 4096):
+                x, y = a[j:j + 4096], b[j:j + 4096]
+                near = np.minimum(points[x], points[y]).sum(1) * (100 + percent) >= (size[x] + size[y]) * percent
+                found.append(np.sort([content[x[near]], content[y[near]]], axis=0))
         a, b = np.unique(np.concatenate(found, 1), axis=1) if found else np.zeros((2, 0), np.int64)
         return pa.table({"a": a, "b": b})
     return run
 
 
-def _may_link(percent: int) -> Column:
-    overlap = F.aggregate(F.zip_with("point_a", "point_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    return overlap * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+def _may_link(percent: int):
+    """Pairs whose overlap may be large enough for a link."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.array(batch[c].flatten()).reshape(-1, COORDINATES) for c in ("point_a", "point_b"))
+            near = np.minimum(a, b).sum(1) * (100 + percent) >= (a.sum(1) + b.sum(1)) * percent
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(near))
+    return run
 
 
 def _joined(pairs: DataFrame, side: str, table: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -239,9 +251,8 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     docs = docs.select("doc_id", "text")
     rows = frozen(docs.mapInArrow(_features(size), "doc_id long, n_shingles long, content long, point array<int>"))
     same = rows.filter("n_shingles > 0").groupBy("content").agg(
-        F.min("doc_id").alias("doc_id"), F.min(F.struct("n_shingles", "point")).alias("x"))
-    sets = frozen(same.select("content", "doc_id", "x.*"))
-    stats = {"n_shingles": "n", "point": "point"}
+        F.min("doc_id").alias("doc_id"), F.min("point").alias("point"))
+    sets = frozen(same)
 
     # Even a third of all texts in one cell would be a small part of these narrow rows.
     cell = Window.partitionBy("cell")
@@ -250,9 +261,10 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     members = frozen(members.filter("a < z").select("cell", "content", "a").distinct())
     pairs = members.filter("a != content").select("a", F.col("content").alias("b")).distinct()
     for side in "ab":
-        pairs = _joined(pairs, side, sets, {c: f"{n}_{side}" for c, n in stats.items()})
+        pairs = _joined(pairs, side, sets, {"point": f"point_{side}"})
     # One pair for each set is enough to join a group; the trees find what it leaves apart.
-    nearest = frozen(pairs.filter(_may_link(percent)).groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+    nearest = frozen(pairs.mapInArrow(_may_link(percent), "a long, b long").groupBy("b")
+                     .agg(F.min("a").alias("a")).select("a", "b"))
     links = frozen(_verified(nearest, docs, sets, size, percent))
     joined = components(links)
 
