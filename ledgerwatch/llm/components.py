@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators.execution import frozen
 
 
-def _ends(parent: DataFrame) -> DataFrame:
+def ends(parent: DataFrame) -> DataFrame:
     """Follow ``node -> up`` pointers, which always decrease, to their ends."""
     while True:
         above = parent.select(F.col("node").alias("up"), F.col("up").alias("upper"))
@@ -38,7 +38,7 @@ def components(links: DataFrame) -> DataFrame:
         both = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.least("a", "b").alias("up")),
                                               F.struct(F.col("b").alias("node"), F.least("a", "b").alias("up"))))
                             .alias("x")).select("x.*")
-        parent = _ends(frozen(both.groupBy("node").agg(F.min("up").alias("up"))))
+        parent = ends(frozen(both.groupBy("node").agg(F.min("up").alias("up"))))
         a = parent.select(F.col("node").alias("a"), F.col("up").alias("ua"))
         b = parent.select(F.col("node").alias("b"), F.col("up").alias("ub"))
         half = frozen(links.join(a, "a").select("ua", "b"))

@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.llm import bpe, jaccard, mixing, pii, quality, toxicity
+from ledgerwatch.llm import bpe, jaccard, licences, mixing, neighbours, pii, quality, search, toxicity
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -46,3 +46,17 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return pii.pii_digest(table(spark, folder, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return neighbours.near_copies(table(spark, folder, "embeddings"))
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others."""
+    vectors = search.whole_vectors(table(spark, folder, "embeddings"))
+    return search.top_products(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def licences_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return licences.licence_labels(table(spark, folder, "documents"))
