@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.components import components
 from ledgerwatch.operators.execution import frozen
 
-SHARD, DEGREE, BEAM, AUDITED = 4096, 16, 48, 64
+SHARD, DEGREE, BEAM, AUDITED = 8192, 16, 48, 64
 
 
 class Graph:
