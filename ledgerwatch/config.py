@@ -47,11 +47,11 @@ SWEEP_LOOKBACK_DAYS = (30, 90, 180, 365, 730)
 
 # Fixed review advice printed in every alert body.
 REVIEW_ADVICE = (
-    "Review each flagged transaction for accuracy and legitimacy",
-    "Verify that the transactions are properly authorized",
-    "Investigate any patterns or recurring anomalies",
-    "Contact the relevant department heads for clarification if needed",
-    "Update documentation if these represent legitimate business changes",
+    "Open the source document behind every listed posting and compare the amounts",
+    "Check that whoever released the posting was entitled to",
+    "Look for the same account or counterparty in earlier findings",
+    "Ask the account's owner about postings that nobody can explain",
+    "Note the reason for each accepted posting, so the next reviewer finds it",
 )
 
 

@@ -64,10 +64,19 @@ def flag_test(amount: Column, txn_count: Column, total: Column, threshold: float
     With ``mean = total / txn_count`` and a positive mean this is
     ``amount * txn_count * 100 >= total * (100 + threshold)``, evaluated in
     decimal arithmetic so no rounding error can move a row across the line and
-    the result does not depend on how rows were partitioned.
+    the result does not depend on how rows were partitioned.  Both sides are
+    multiplied by the power of ten that makes the threshold a whole number;
+    Spark would round products with more decimals.
     """
-    factor = Decimal(100) + exact_decimal(threshold)
-    return (amount * txn_count * F.lit(100)) >= (total * F.lit(factor))
+    scale, (factor,) = whole_factors([threshold])
+    return (amount * txn_count * F.lit(100 * scale)) >= (total * F.lit(factor))
+
+
+def whole_factors(thresholds: list[float]) -> tuple[Decimal, list[Decimal]]:
+    """A power of ten, and each ``100 + threshold`` times it, as whole numbers."""
+    factors = [Decimal(100) + exact_decimal(t) for t in thresholds]
+    scale = Decimal(10 ** max(0, *(-f.as_tuple().exponent for f in factors)))
+    return scale, [(f * scale).quantize(Decimal(1)) for f in factors]
 
 
 def html_escape(c: str | Column) -> Column:

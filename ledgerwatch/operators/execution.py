@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 # it with ``ledgerwatch.broadcast.maxRows``.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
-_bounded_cache: dict[tuple[int, int, int], bool] = {}
-
 
 def broadcast_max_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("ledgerwatch.broadcast.maxRows", str(DEFAULT_BROADCAST_MAX_ROWS)))
@@ -30,14 +28,10 @@ def is_bounded(df: DataFrame, max_rows: int | None = None) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows, counted with a limit.
 
     The count stops after ``max_rows + 1`` rows, so proving a large table large
-    costs no full scan.  Results are cached per plan.
+    costs no full scan.  It is repeated on every call, as tables grow.
     """
-    spark = df.sparkSession
-    limit = broadcast_max_rows(spark) if max_rows is None else max_rows
-    key = (id(spark), df.semanticHash(), limit)
-    if key not in _bounded_cache:
-        _bounded_cache[key] = df.limit(limit + 1).count() <= limit
-    return _bounded_cache[key]
+    limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
 
 
 def dimension(df: DataFrame, bounded: bool | None = None) -> DataFrame:

@@ -16,16 +16,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.config import DEFAULT_LOOKBACK_DAYS, SWEEP_LOOKBACK_DAYS, SWEEP_THRESHOLDS
-from ledgerwatch.functions.columns import exact_decimal
-from ledgerwatch.operators.execution import is_bounded
+from ledgerwatch.functions.columns import whole_factors
 from ledgerwatch.operators.windows import SlicedLedger, WindowSpec, windows_frame
 
-# Most runs one replay job takes; a longer backfill is split into batches.
-MAX_REPLAY_RUNS = 5000
-
 REPLAY_COLUMNS = ("run_id", "as_of", "account_id", "account_number", "account_name", "posted_at",
                   "amount", "avg_amount", "txn_count", "deviation_pct")
 
+COUNTS_SCHEMA = ("run_id long, as_of timestamp_ntz, transactions long, anomalies long, "
+                 "anomaly_amount decimal(29,2)")
+
 
 def _zero_money(c: str) -> F.Column:
     return F.coalesce(F.col(c), F.lit(Decimal("0.00"))).cast("decimal(29,2)")
@@ -39,8 +38,6 @@ class Replay:
                  keep: tuple[str, ...] = ()):
         runs = schedule if kind is None else schedule.where(F.col("kind") == F.lit(kind))
         runs = runs.select("run_id", "as_of")
-        if not is_bounded(runs, MAX_REPLAY_RUNS):
-            raise ValueError(f"more than {MAX_REPLAY_RUNS} runs: replay them in batches")
         rows = sorted(runs.collect(), key=lambda r: (r["as_of"], r["run_id"]))
         self.spark = postings.sparkSession
         stamps = sorted({r["as_of"] for r in rows})
@@ -91,6 +88,8 @@ def replay_run_counts(postings: DataFrame, accounts: DataFrame, schedule: DataFr
                       threshold: float, days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Per run: working-set size, anomalies flagged and their exact amount."""
     rp = Replay(postings, accounts, schedule, days)
+    if rp.sliced is None:
+        return rp.empty(COUNTS_SCHEMA)
     stats = rp.sliced.window_stats()
     return _run_counts(rp, stats, rp.flagged(threshold, stats))
 
@@ -103,6 +102,8 @@ def replay_as_known(postings: DataFrame, accounts: DataFrame, schedule: DataFram
     are few: only rows loaded after their posting time can be late for a run.
     """
     rp = Replay(postings, accounts, schedule, days, keep=("loaded_at",))
+    if rp.sliced is None:
+        return rp.empty(COUNTS_SCHEMA)
     full = rp.sliced.window_stats()
     late = rp.late_pairs().groupBy("window_id", "account_id").agg(
         F.count(F.lit(1)).alias("late_n"), F.sum("amount").alias("late_total"))
@@ -124,6 +125,8 @@ def late_arrivals(postings: DataFrame, accounts: DataFrame, schedule: DataFrame,
                   days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Per run: rows of its window that were loaded only after it ran."""
     rp = Replay(postings, accounts, schedule, days, keep=("loaded_at",))
+    if rp.sliced is None:
+        return rp.empty("run_id long, as_of timestamp_ntz, late_transactions long, late_amount decimal(29,2)")
     late = rp.late_pairs().groupBy("window_id").agg(
         F.count(F.lit(1)).alias("late_transactions"), F.sum("amount").alias("late_amount"))
     return (rp.runs.join(late, "window_id", "left")
@@ -142,6 +145,9 @@ def flag_changes(postings: DataFrame, accounts: DataFrame, schedule: DataFrame,
     """
     rp = Replay(postings, accounts, schedule, days, kind="scheduled",
                 keep=("posting_id", "loaded_at"))
+    if rp.sliced is None:
+        return rp.empty("run_id long, as_of timestamp_ntz, posting_id long, loaded_at timestamp_ntz, "
+                        "account_id long, change string")
     order = [(run_id, window_id) for run_id, _, window_id in rp.run_rows]
     nexts = [(order[i][1], order[i + 1][0]) for i in range(len(order) - 1)]
     currents = [(w, r) for (r, w) in order[1:]]
@@ -194,8 +200,9 @@ def threshold_sweep(baselined: DataFrame,
     avg = F.col("total_amount").cast("double") / F.col("txn_count")
     dev = (F.col("amount").cast("double") - avg) / avg * F.lit(100.0)
     grid = F.array(*[F.lit(t) for t in ts])
-    factors = F.array(*[F.lit(Decimal(100) + exact_decimal(t)) for t in ts])
-    lhs = F.col("amount") * F.col("txn_count") * F.lit(100)
+    scale, whole = whole_factors(ts)
+    factors = F.array(*[F.lit(f) for f in whole])
+    lhs = F.col("amount") * F.col("txn_count") * F.lit(100 * scale)
     exact = F.size(F.filter(factors, lambda f: lhs >= F.col("total_amount") * f))
     fast = F.size(F.filter(grid, lambda t: t <= dev))
     near = F.exists(grid, lambda t: F.abs(dev - t) <= F.greatest(F.lit(1.0), F.abs(t)) * F.lit(1e-6))
@@ -204,7 +211,7 @@ def threshold_sweep(baselined: DataFrame,
     passes = F.when(near, exact).otherwise(fast)
     per_k = baselined.groupBy(passes.alias("k")).agg(F.count(F.lit(1)).alias("n"),
                                                      F.sum("amount").alias("amt"))
-    total = baselined.agg(F.count(F.lit(1))).scalar()
+    total = per_k.agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
     grid = baselined.sparkSession.createDataFrame(
         [(i + 1, t) for i, t in enumerate(ts)], "k int, threshold_pct double")
     at_least = Window.orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, 0)

@@ -99,7 +99,7 @@ def smoke_lines(spark: SparkSession, name: str = ROLLUP_VIEW_NAME,
         F.lit("ID: "), F.col("account_id").cast("string"),
         F.lit(" | Cuenta: "), F.coalesce(F.col("account_number"), F.lit("")),
         F.lit(" | "), F.rpad(F.coalesce(F.col("account_name"), F.lit("")), 30, " "),
-        F.lit(" | Fecha: "), F.date_format("posted_at", "yyyy-MM-dd HH:mm:ss"),
+        F.lit(" | Fecha: "), F.left(F.col("posted_at").cast("string"), F.lit(19)),
         F.lit(" | Monto: $"), F.format_number("amount", 2))
     return top.select(F.lit(True).alias("view_exists"), total.cast("long").alias("total_rows"),
                       F.col("rank").cast("int").alias("rank"), line.alias("line"))

@@ -40,7 +40,7 @@ def threshold_frame(settings: DataFrame, key: str = THRESHOLD_KEY) -> DataFrame:
              .when(F.col("bad") > 0, F.raise_error(F.lit(f"setting '{key}' is not a finite number")))
              .when(F.col("lo") != F.col("hi"), F.raise_error(F.lit(f"setting '{key}' has conflicting values")))
              .otherwise(F.col("lo")))
-    return stats.select(F.lit(key).alias("setting_key"), value.cast("double").alias("threshold_pct"))
+    return stats.where(value.isNotNull()).select(F.lit(key).alias("setting_key"), value.cast("double").alias("threshold_pct"))
 
 
 def threshold_value(settings: DataFrame, key: str = THRESHOLD_KEY) -> float:

@@ -71,11 +71,10 @@ class SlicedLedger:
         pairs = []
         for w in windows:
             top = last if w.hi is None else index[w.hi + ONE_MICRO] - 1
-            pairs.extend((w.window_id, s) for s in range(index[w.lo], top + 1))
-        if len(pairs) > broadcast_max_rows(self.spark):
-            raise ValueError(f"{len(pairs)} (window, slice) pairs exceed the broadcast bound; "
-                             "replay the windows in smaller batches")
-        self.window_slices = self.spark.createDataFrame(pairs, "window_id long, slice_id int")
+            pairs.append((w.window_id, index[w.lo], top))
+        self.window_slices = dimension(
+            self.spark.createDataFrame(pairs, "window_id long, first int, last int").where("first <= last")
+            .select("window_id", F.explode(F.sequence("first", "last")).alias("slice_id")))
         days = []
         for i in range(last):
             d = cuts[i].date()
@@ -98,7 +97,7 @@ class SlicedLedger:
                  .where(F.col("amount") > 0))
         txns = with_accounts(lines, self.accounts)
         inner = (txns.where(F.col("posted_at") < ts_lit(self.cuts[-1]))
-                 .join(F.broadcast(self.day_slices), F.to_date("posted_at") == F.col("day"))
+                 .join(dimension(self.day_slices), F.to_date("posted_at") == F.col("day"))
                  .where((F.col("posted_at") >= F.col("slice_start"))
                         & (F.col("posted_at") < F.col("slice_end")))
                  .drop("day", "slice_start", "slice_end"))
@@ -117,7 +116,7 @@ class SlicedLedger:
         src = self.lines if lines is None else lines
         per_slice = src.groupBy("account_id", "slice_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
-        return (per_slice.join(F.broadcast(self.window_slices), "slice_id")
+        return (per_slice.join(self.window_slices, "slice_id")
                 .groupBy("window_id", "account_id")
                 .agg(F.sum("n").alias("txn_count"),
                      F.sum("total").cast("decimal(29,2)").alias("total_amount")))
@@ -125,7 +124,7 @@ class SlicedLedger:
     def pairs(self, lines: DataFrame | None = None) -> DataFrame:
         """Every (window, working-set posting) pair: postings copied to covering windows."""
         src = self.lines if lines is None else lines
-        return src.join(F.broadcast(self.window_slices), "slice_id")
+        return src.join(self.window_slices, "slice_id")
 
     def candidates(self, threshold: float, stats: DataFrame, lines: DataFrame | None = None) -> DataFrame:
         """Working-set rows that could be flagged in at least one window.

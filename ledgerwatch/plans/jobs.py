@@ -8,6 +8,9 @@ writes nothing, and the write itself is one committed job.
 
 from __future__ import annotations
 
+import logging
+from urllib.parse import quote
+
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -23,6 +26,8 @@ from ledgerwatch.sources import export
 from ledgerwatch.sources.store import FindingsStore, upsert_by_key
 from ledgerwatch.sources.tables import FINDINGS_SCHEMA
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Inputs:
@@ -104,16 +109,31 @@ def findings_table_setup(store: FindingsStore, table: str, stored_settings: Data
     return store.spark.table(table).select(*[f.name for f in FINDINGS_SCHEMA.fields]), seeded
 
 
+def alert_row(flagged: DataFrame, recipients: DataFrame, params: RunParams) -> DataFrame:
+    """The run's outbox row, frozen."""
+    stamp = params.detected.strftime("%Y%m%d_%H%M%S")
+    return frozen(alerts.outbox(flagged, recipients, params.company, stamp,
+                                params.alerts_enabled, params.preview_rows))
+
+
+def hand_over(row: DataFrame, flagged: DataFrame, params: RunParams, outbox_path: str, attachments: str) -> None:
+    """For a ready alert write the CSV and append the row to the outbox.
+
+    Every company has its own folder, and a repeated run replaces its file.
+    """
+    ready = row.where(F.col("status") == "ready")
+    if not ready.isEmpty():
+        folder = f"{attachments}/{quote(params.company, safe=' ')}"
+        export.export_csv(flagged, folder, params.detected)
+        ready.write.mode("append").parquet(outbox_path)
+
+
 def alert_step(flagged: DataFrame, recipients: DataFrame, params: RunParams, outbox_path: str,
                attachments: str) -> DataFrame:
-    """Build the run's outbox row; for a ready alert write the CSV and append the row."""
-    stamp = params.detected.strftime("%Y%m%d_%H%M%S")
-    row = frozen(alerts.outbox(flagged, recipients, params.company, stamp,
-                               params.alerts_enabled, params.preview_rows))
-    if row.where(F.col("status") == "ready").isEmpty():
-        return row
-    export.export_csv(flagged, attachments, params.detected)
-    row.where(F.col("status") == "ready").write.mode("append").parquet(outbox_path)
+    """Build the run's outbox row and hand a ready alert over."""
+    flagged = frozen(flagged)
+    row = alert_row(flagged, recipients, params)
+    hand_over(row, flagged, params, outbox_path, attachments)
     return row
 
 
@@ -121,8 +141,8 @@ def main_run(inp: Inputs, store: FindingsStore, params: RunParams, outbox_path:
              attachments: str) -> DataFrame:
     """Detection run, then the alert step; one summary row.
 
-    Findings are saved before alerting, and an alert failure leaves them saved
-    (the status then reads ``failed``).
+    Findings are saved before alerting.  If the alert cannot be handed over, the
+    error is logged and the findings stay saved.
     """
     threshold, flagged = run_anomalies(inp, params)
     fixed = frozen(flagged)
@@ -131,11 +151,12 @@ def main_run(inp: Inputs, store: FindingsStore, params: RunParams, outbox_path:
     rows = frozen(findings.findings(fixed, history, params.created))
     saved = store.append(rows)
     txns = ledger.transactions(inp.postings, inp.accounts, params.as_of, params.days).count()
+    row = alert_row(fixed, inp.recipients, params)
+    status = row.select("status").collect()[0][0]
     try:
-        status = alert_step(fixed, inp.recipients, params, outbox_path, attachments) \
-            .select("status").collect()[0][0]
+        hand_over(row, fixed, params, outbox_path, attachments)
     except Exception:
-        status = "failed"
+        log.exception("the alert of %s at %s was not handed over", params.company, params.detected)
     return store.spark.createDataFrame(
         [(float(threshold), txns, fixed.count(), saved, status, params.created)],
         "threshold_pct double, transactions long, anomalies long, records_saved long, "

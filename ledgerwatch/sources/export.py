@@ -54,7 +54,7 @@ def export_csv(anomalies: DataFrame, folder: str, detected_at: datetime) -> str:
     path = os.path.join(folder, export_name(detected_at))
     rows = anomalies.select(*CSV_COLUMNS)
     (rows.repartitionByRange(*ledger_sort()).sortWithinPartitions(*ledger_sort())
-     .write.mode("errorifexists").options(**CSV_OPTIONS).csv(path))
+     .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
     return path
 
 
