@@ -101,6 +101,17 @@ def _parts(row: np.ndarray, grams: np.ndarray, band: np.ndarray, percent: int) -
     return mix(content + mix(label.astype(np.uint64)))[told], owner[told]
 
 
+def _written(points: np.ndarray) -> pa.Array:
+    """Count vectors as bytes, one for each coordinate unless a count needs more."""
+    small = points.max(1, initial=0) < 256
+    return pa.array([row.astype(np.uint8 if s else np.uint32).tobytes() for row, s in zip(points, small)], pa.binary())
+
+
+def _read(column: pa.Array) -> np.ndarray:
+    rows = [np.frombuffer(b, np.uint8 if len(b) == COORDINATES else np.uint32) for b in column.to_pylist()]
+    return np.array(rows, np.int64).reshape(-1, COORDINATES)
+
+
 def _features(size: int):
     """Size, content hash and count vector of every text's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,11 +120,11 @@ def _features(size: int):
                 n = len(piece)
                 row, grams = _sets(piece["text"], size)
                 point = np.bincount(row * COORDINATES + (grams % np.uint64(COORDINATES)).astype(np.int64),
-                                    minlength=n * COORDINATES).astype(np.int32)
+                                    minlength=n * COORDINATES).reshape(n, COORDINATES)
                 yield pa.RecordBatch.from_arrays(
                     [piece["doc_id"], pa.array(np.bincount(row, minlength=n), pa.int64()),
                      pa.array(_summed(row, mix(grams), n).view(np.int64)),
-                     pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * COORDINATES, point)],
+                     _written(point)],
                     ["doc_id", "n_shingles", "content", "point"])
     return run
 
@@ -194,7 +205,7 @@ class CountTree:
 
 def _tree_pairs(percent: int):
     def run(group: pa.Table) -> pa.Table:
-        points = np.array(group["point"].combine_chunks().flatten()).reshape(-1, COORDINATES)
+        points = _read(group["point"])
         left, right = (np.flatnonzero(np.array(group[side])) for side in ("left", "right"))
         rough = points.reshape(len(points), -1, FOLD).sum(2)
         tree, found, size = CountTree(rough[right]), [], points.sum(1)
@@ -217,7 +228,7 @@ def _may_link(percent: int):
     """Pairs whose overlap may be large enough for a link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.array(batch[c].flatten()).reshape(-1, COORDINATES) for c in ("point_a", "point_b"))
+            a, b = _read(batch["point_a"]), _read(batch["point_b"])
             near = np.minimum(a, b).sum(1) * (100 + percent) >= (a.sum(1) + b.sum(1)) * percent
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(near))
     return run
@@ -249,7 +260,7 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    rows = frozen(docs.mapInArrow(_features(size), "doc_id long, n_shingles long, content long, point array<int>"))
+    rows = frozen(docs.mapInArrow(_features(size), "doc_id long, n_shingles long, content long, point binary"))
     same = rows.filter("n_shingles > 0").groupBy("content").agg(
         F.min("doc_id").alias("doc_id"), F.min("point").alias("point"))
     sets = frozen(same)
