@@ -61,7 +61,8 @@ class RunParams:
 
     ``as_of`` is the run's clock: the lookback ends there.  ``detected_at`` and
     ``created_at`` stamp the findings; both default to ``as_of`` so a rerun of
-    the same day gives the same rows.
+    the same day gives the same rows.  A ``strict`` run fails on findings that the
+    history cannot hold; otherwise these are quarantined.
     """
 
     as_of: datetime = datetime(2024, 6, 30, 9, 0, 0)
@@ -71,6 +72,7 @@ class RunParams:
     created_at: datetime | None = None
     setting_key: str = THRESHOLD_KEY
     alerts_enabled: bool = True
+    strict: bool = False
     preview_rows: int = ALERT_PREVIEW_ROWS
 
     @property

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.config import DEFAULT_LOOKBACK_DAYS, SWEEP_LOOKBACK_DAYS, SWEEP_THRESHOLDS
-from ledgerwatch.functions.columns import whole_factors
+from ledgerwatch.functions.columns import ts_lit, whole_factors
+from ledgerwatch.operators.execution import dimension
 from ledgerwatch.operators.windows import SlicedLedger, WindowSpec, windows_frame
 
 REPLAY_COLUMNS = ("run_id", "as_of", "account_id", "account_number", "account_name", "posted_at",
@@ -39,7 +40,7 @@ class Replay:
         runs = schedule if kind is None else schedule.where(F.col("kind") == F.lit(kind))
         runs = runs.select("run_id", "as_of")
         rows = sorted(runs.collect(), key=lambda r: (r["as_of"], r["run_id"]))
-        self.spark = postings.sparkSession
+        self.spark, self.days = postings.sparkSession, days
         stamps = sorted({r["as_of"] for r in rows})
         window_of = {a: i for i, a in enumerate(stamps)}
         self.run_rows = [(r["run_id"], r["as_of"], window_of[r["as_of"]]) for r in rows]
@@ -55,11 +56,38 @@ class Replay:
     def flagged(self, threshold: float, stats: DataFrame | None = None) -> DataFrame:
         return self.sliced.flagged_pairs(threshold, stats)
 
-    def late_pairs(self) -> DataFrame:
-        """Pairs whose posting was loaded after the window's run time."""
-        lines = self.sliced.lines.where(F.col("loaded_at") > F.col("posted_at"))
-        return (self.sliced.pairs(lines).join(F.broadcast(self.window_frame), "window_id")
-                .where(F.col("loaded_at") > F.col("hi")))
+    def late_totals(self) -> DataFrame:
+        """Per (window, account): postings loaded only after the run, and their amount.
+
+        A posting is late for the runs from its posting time until it is loaded
+        or leaves the lookback.  Only the two ends of that span are counted, and
+        running sums give the runs in between, so no posting is copied to runs.
+        """
+        stamps = [as_of for as_of, _ in sorted({(a, w) for _, a, w in self.run_rows})]
+        day = stamps[0].date()
+        days = []
+        while day <= stamps[-1].date():
+            days.append((day, sum(s.date() < day for s in stamps), [s for s in stamps if s.date() == day]))
+            day += timedelta(days=1)
+        runs_by_day = self.spark.createDataFrame(days, "day date, before int, stamps array<timestamp_ntz>")
+        gone = F.expr(f"posted_at + INTERVAL '{self.days}' DAY + INTERVAL '0.000001' SECOND")
+        end = lambda at, sign: F.struct(at.alias("at"), F.lit(sign).alias("sign"))
+        ends = (self.sliced.lines.where(F.col("loaded_at") > F.col("posted_at"))
+                .select("account_id", "amount", F.explode(F.array(
+                    end(F.col("posted_at"), 1), end(F.least(F.col("loaded_at"), gone), -1))).alias("end"))
+                .select("account_id", "amount", "end.*")
+                .join(dimension(runs_by_day), F.to_date("at") == F.col("day"), "left"))
+        # Window ids count the run times in order, so this is the first run from ``at`` on.
+        first = F.when(F.col("at") > ts_lit(stamps[-1]), len(stamps)).otherwise(
+            F.coalesce(F.col("before") + F.size(F.filter("stamps", lambda s: s < F.col("at"))), F.lit(0)))
+        steps = ends.groupBy("account_id", first.cast("long").alias("from")).agg(
+            F.sum("sign").alias("n"), F.sum(F.when(F.col("sign") > 0, F.col("amount")).otherwise(-F.col("amount"))).alias("total"))
+        account = Window.partitionBy("account_id").orderBy("from")
+        so_far = account.rowsBetween(Window.unboundedPreceding, 0)
+        return (steps.select("account_id", "from", F.coalesce(F.lead("from").over(account), F.lit(len(stamps))).alias("until"),
+                             F.sum("n").over(so_far).alias("late_n"), F.sum("total").over(so_far).alias("late_total"))
+                .where((F.col("late_n") > 0) & (F.col("from") < F.col("until")))
+                .select("account_id", "late_n", "late_total", F.explode(F.sequence("from", F.col("until") - 1)).alias("window_id")))
 
 
 def scheduled_replay(postings: DataFrame, accounts: DataFrame, schedule: DataFrame,
@@ -98,15 +126,13 @@ def replay_as_known(postings: DataFrame, accounts: DataFrame, schedule: DataFram
                     threshold: float, days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """As ``replay_run_counts``, but each run sees only rows loaded by its run time.
 
-    Known baselines are the full window baselines minus the late rows, which
-    are few: only rows loaded after their posting time can be late for a run.
+    Known baselines are the full window baselines minus the late rows.
     """
     rp = Replay(postings, accounts, schedule, days, keep=("loaded_at",))
     if rp.sliced is None:
         return rp.empty(COUNTS_SCHEMA)
     full = rp.sliced.window_stats()
-    late = rp.late_pairs().groupBy("window_id", "account_id").agg(
-        F.count(F.lit(1)).alias("late_n"), F.sum("amount").alias("late_total"))
+    late = rp.late_totals()
     known = (full.join(late, ["window_id", "account_id"], "left")
              .select("window_id", "account_id",
                      (F.col("txn_count") - F.coalesce("late_n", F.lit(0))).alias("txn_count"),
@@ -127,8 +153,8 @@ def late_arrivals(postings: DataFrame, accounts: DataFrame, schedule: DataFrame,
     rp = Replay(postings, accounts, schedule, days, keep=("loaded_at",))
     if rp.sliced is None:
         return rp.empty("run_id long, as_of timestamp_ntz, late_transactions long, late_amount decimal(29,2)")
-    late = rp.late_pairs().groupBy("window_id").agg(
-        F.count(F.lit(1)).alias("late_transactions"), F.sum("amount").alias("late_amount"))
+    late = rp.late_totals().groupBy("window_id").agg(
+        F.sum("late_n").alias("late_transactions"), F.sum("late_total").alias("late_amount"))
     return (rp.runs.join(late, "window_id", "left")
             .select("run_id", "as_of",
                     F.coalesce("late_transactions", F.lit(0)).cast("long").alias("late_transactions"),

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.config import DEFAULTS, RunParams
-from ledgerwatch.operators import (alerts, detect, findings, history, ledger, replay, report,
+from ledgerwatch.operators import (alerts, detect, findings, history, journal as books, ledger, replay, report,
                                    rollup, settings)
-from ledgerwatch.operators.execution import scratch_dir
+from ledgerwatch.operators.execution import frozen, path_exists, scratch_dir
 from ledgerwatch.plans import jobs
 from ledgerwatch.sources import export
 from ledgerwatch.sources.store import FindingsStore, import_history
@@ -232,6 +232,16 @@ def main_run_summary(spark: SparkSession, folder: str) -> DataFrame:
                          f"{base}/attachments")
 
 
+def daily_run(spark: SparkSession, folder: str, history: str | None = None,
+              now: datetime | None = None) -> DataFrame:
+    """Today's run on the findings history at ``history``, which starts with the folder's stored findings."""
+    lg = _ledger(spark, folder)
+    base = scratch_dir(spark, "today")
+    path = history or f"{base}/findings"
+    store = FindingsStore(spark, path) if path_exists(spark, path) else import_history(lg.history, path)
+    return jobs.daily_run(_inputs(lg), store, f"{base}/outbox", f"{base}/attachments", now)
+
+
 def findings_table_setup(spark: SparkSession, folder: str) -> DataFrame:
     lg = _ledger(spark, folder)
     store = _store(spark, lg, "findings")
@@ -252,6 +262,23 @@ def repeat_findings(spark: SparkSession, folder: str) -> DataFrame:
     return history.repeat_findings(_ledger(spark, folder).history)
 
 
+# Clean journal.
+
+def clean_journal_load(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _ledger(spark, folder)
+    return jobs.load_journal(lg.postings, lg.accounts, scratch_dir(spark, "journal"))
+
+
+def double_entries(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _ledger(spark, folder)
+    return books.double_entries(books.accepted(lg.postings, lg.accounts))
+
+
+def monthly_trial_balance(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _ledger(spark, folder)
+    return books.monthly_trial_balance(books.accepted(lg.postings, lg.accounts), lg.accounts)
+
+
 # Posting rollup.
 
 def posting_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,13 +318,12 @@ def rollup_incremental_merge(spark: SparkSession, folder: str,
 # Replays of the run schedule.
 
 def scheduled_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Replayed findings of every scheduled run.
-
-    Storing them is ``jobs.replay_to_history``, which fails, as a daily run
-    does, when a flagged row cannot be stored.
-    """
+    """Replayed findings of every scheduled run, which are also appended to a findings history."""
     lg = _ledger(spark, folder)
-    return replay.scheduled_replay(lg.postings, lg.accounts, lg.schedule, _threshold(lg), P.days)
+    threshold = _threshold(lg)
+    found = frozen(replay.scheduled_replay(lg.postings, lg.accounts, lg.schedule, threshold, P.days))
+    jobs.replay_to_history(found, _store(spark, lg, "replay"), threshold, P.company)
+    return found
 
 
 def replay_run_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.config import ROLLUP_VIEW_NAME, RunParams
 from ledgerwatch.functions.columns import ts_lit
-from ledgerwatch.operators import alerts, detect, findings, ledger, rollup, settings
+from ledgerwatch.operators import alerts, detect, findings, journal, ledger, rollup, settings
 from ledgerwatch.operators.execution import frozen, path_exists
 from ledgerwatch.operators.order import ledger_sort, with_positions
 from ledgerwatch.sources import export
@@ -67,17 +67,31 @@ def checked_findings(flagged: DataFrame, history: DataFrame, params: RunParams)
     return frozen(findings.findings(fixed, history, params.created))
 
 
+def split_findings(flagged: DataFrame, strict: bool) -> tuple[DataFrame, DataFrame]:
+    """Frozen rows that the history can hold, and the others with the rules they break.
+
+    If ``strict``, one row of the second kind raises an error.
+    """
+    fixed = frozen(flagged.withColumn("broken_rules", findings.broken_rules()))
+    if strict:
+        require_storable(fixed)
+    fits = F.size("broken_rules") == 0
+    return fixed.where(fits).drop("broken_rules"), fixed.where(~fits)
+
+
 def detection_run(inp: Inputs, store: FindingsStore, params: RunParams) -> DataFrame:
     """Daily run: threshold, detection, append to the history with new ids.
 
-    Returns the appended rows as read back from the store.  No flagged rows:
-    nothing is written and the result is empty.  Running twice appends twice.
+    Returns the appended rows as read back from the store.  Flagged rows that
+    the history cannot hold go to its quarantine.  With nothing to store the
+    history stays as it is and the result is empty.  Running twice appends twice.
     """
     _, flagged = run_anomalies(inp, params)
     history = store.read()
     start = history.agg(F.coalesce(F.max("anomaly_id"), F.lit(0))).collect()[0][0]
-    rows = checked_findings(flagged, history, params)
-    written = store.append(rows)
+    good, bad = split_findings(flagged, params.strict)
+    written = store.append(frozen(findings.findings(good, history, params.created)))
+    store.quarantine(bad)
     if written == 0:
         return store.spark.createDataFrame([], FINDINGS_SCHEMA)
     return store.read().where(F.col("anomaly_id") > F.lit(start))
@@ -93,8 +107,10 @@ def detection_restart(inp: Inputs, store: FindingsStore, params: RunParams) -> D
     same_run = ((F.col("detected_at") == ts_lit(params.detected))
                 & (F.col("company") == F.lit(params.company)))
     remaining = store.read().where(~same_run)
-    rows = checked_findings(flagged, remaining, params)
+    good, bad = split_findings(flagged, params.strict)
+    rows = frozen(findings.findings(good, remaining, params.created))
     store.replace_run(rows, params.detected, params.company)
+    store.replace_quarantined(bad, params.detected, params.company)
     return store.read()
 
 
@@ -137,30 +153,62 @@ def alert_step(flagged: DataFrame, recipients: DataFrame, params: RunParams, out
     return row
 
 
-def main_run(inp: Inputs, store: FindingsStore, params: RunParams, outbox_path: str,
-             attachments: str) -> DataFrame:
-    """Detection run, then the alert step; one summary row.
+def _run_and_alert(inp: Inputs, store: FindingsStore, params: RunParams, outbox_path: str,
+                   attachments: str) -> dict:
+    """Detection run, then the alert step; what both did.
 
     Findings are saved before alerting.  If the alert cannot be handed over, the
     error is logged and the findings stay saved.
     """
     threshold, flagged = run_anomalies(inp, params)
-    fixed = frozen(flagged)
-    history = store.read()
-    require_storable(fixed)
-    rows = frozen(findings.findings(fixed, history, params.created))
-    saved = store.append(rows)
+    flagged = frozen(flagged)
+    good, bad = split_findings(flagged, params.strict)
+    saved = store.append(frozen(findings.findings(good, store.read(), params.created)))
+    quarantined = store.quarantine(bad)
     txns = ledger.transactions(inp.postings, inp.accounts, params.as_of, params.days).count()
-    row = alert_row(fixed, inp.recipients, params)
+    row = alert_row(flagged, inp.recipients, params)
     status = row.select("status").collect()[0][0]
     try:
-        hand_over(row, fixed, params, outbox_path, attachments)
+        hand_over(row, flagged, params, outbox_path, attachments)
     except Exception:
         log.exception("the alert of %s at %s was not handed over", params.company, params.detected)
-    return store.spark.createDataFrame(
-        [(float(threshold), txns, fixed.count(), saved, status, params.created)],
-        "threshold_pct double, transactions long, anomalies long, records_saved long, "
-        "alert_status string, completed_at timestamp_ntz")
+    return {"as_of": params.as_of, "threshold_pct": float(threshold), "transactions": txns,
+            "anomalies": saved + quarantined, "records_saved": saved, "records_quarantined": quarantined,
+            "alert_status": status, "completed_at": params.created}
+
+
+def _summary(spark: SparkSession, done: dict, schema: str) -> DataFrame:
+    return spark.createDataFrame([tuple(done[c.split()[0]] for c in schema.split(", "))], schema)
+
+
+def main_run(inp: Inputs, store: FindingsStore, params: RunParams, outbox_path: str,
+             attachments: str) -> DataFrame:
+    """Detection run, then the alert step; one summary row."""
+    return _summary(store.spark, _run_and_alert(inp, store, params, outbox_path, attachments),
+                    "threshold_pct double, transactions long, anomalies long, records_saved long, "
+                    "alert_status string, completed_at timestamp_ntz")
+
+
+def daily_run(inp: Inputs, store: FindingsStore, outbox_path: str, attachments: str,
+              now: datetime | None = None, params: RunParams = RunParams()) -> DataFrame:
+    """Today's run on a lasting history: detection at the present time, then the alert step.
+
+    Every call appends to what ``store`` holds.  Returns one summary row with
+    the size of the history afterwards.
+    """
+    params = params.with_(as_of=now or datetime.now(), detected_at=None, created_at=None)
+    done = _run_and_alert(inp, store, params, outbox_path, attachments)
+    return _summary(store.spark, done | {"history_rows": store.read().count()},
+                    "as_of timestamp_ntz, threshold_pct double, transactions long, anomalies long, records_saved long, "
+                    "records_quarantined long, alert_status string, history_rows long")
+
+
+def load_journal(postings: DataFrame, accounts: DataFrame, folder: str) -> DataFrame:
+    """Write the clean journal and the quarantined postings to a new ``folder``; return both."""
+    current = frozen(journal.current_postings(postings, accounts))
+    for name, kept in (("journal", F.col("reject_reason").isNull()), ("quarantine", F.col("reject_reason").isNotNull())):
+        current.where(kept).write.parquet(f"{folder}/{name}")
+    return current.sparkSession.read.parquet(f"{folder}/journal", f"{folder}/quarantine")
 
 
 def publish_rollup(inp: Inputs, as_of: datetime, name: str = ROLLUP_VIEW_NAME) -> DataFrame:
@@ -212,13 +260,14 @@ def replay_to_history(replayed: DataFrame, store: FindingsStore, threshold: floa
     """Append each replayed run's findings with ``detected_at`` equal to its run time.
 
     Ids continue after the stored ones, ordered by run time, then ledger order.
+    Rows that the history cannot hold go to its quarantine.
     """
-    shaped = frozen(replayed.select(
+    good, bad = split_findings(replayed.select(
         "account_id", "account_number", "account_name", "posted_at", "amount", "avg_amount",
         "deviation_pct", F.lit(float(threshold)).alias("threshold_pct"),
-        F.col("as_of").alias("detected_at"), F.lit(company).alias("company")))
-    require_storable(shaped)
-    projected = findings.projection(shaped, F.col("detected_at"))
+        F.col("as_of").alias("detected_at"), F.lit(company).alias("company")), strict=False)
+    projected = findings.projection(good, F.col("detected_at"))
     order = [F.col("detected_at").asc()] + ledger_sort()
     rows = with_positions(projected, order, name="anomaly_id", start=findings.highest_id(store.read()))
-    return store.append(frozen(rows.select(*[f.name for f in FINDINGS_SCHEMA.fields])))
+    store.quarantine(bad)
+    return store.append(rows.select(*[f.name for f in FINDINGS_SCHEMA.fields]))

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.config import RunParams
-from ledgerwatch.operators import alerts, detect, findings, order, report
+from ledgerwatch.operators import alerts, detect, findings, order, replay, report
 from ledgerwatch.plans import jobs
 from ledgerwatch.sources import export
 from ledgerwatch.sources.store import FindingsStore
 from tests import fixtures as fx
+from tests.test_replay import schedule
 
 
 def _inputs(spark, names=fx.NAMES):
@@ -45,7 +46,7 @@ def test_restart_replaces_the_run_and_is_repeatable(spark, scratch):
     assert sorted(r[0] for r in once) == list(range(6, 16))
 
 
-def test_null_name_fails_the_write_but_not_detection(spark, scratch):
+def test_null_name_is_quarantined_or_fails_a_strict_run(spark, scratch):
     names = dict(fx.NAMES)
     names[1] = None
     inp = _inputs(spark, names)
@@ -55,8 +56,37 @@ def test_null_name_fails_the_write_but_not_detection(spark, scratch):
     assert rules == ["null_account_name"]
     store = FindingsStore(spark, f"{scratch}/findings")
     with pytest.raises(jobs.ConstraintBreach):
-        jobs.detection_run(inp, store, RunParams(as_of=fx.AS_OF))
+        jobs.detection_run(inp, store, RunParams(as_of=fx.AS_OF, strict=True))
     assert not store.exists()
+    ids = [r.anomaly_id for r in jobs.detection_run(inp, store, RunParams(as_of=fx.AS_OF)).collect()]
+    assert sorted(ids) == [1, 2, 3, 4]
+    assert jobs.detection_restart(inp, store, RunParams(as_of=fx.AS_OF)).count() == 4
+    assert [(r.account_id, r.broken_rules) for r in store.quarantined().collect()] == [(1, ["null_account_name"])]
+
+
+def test_daily_runs_add_to_one_history(spark, scratch):
+    nobody = spark.createDataFrame([], "email string, display_name string, company string, enabled boolean, "
+                                       "added_at timestamp_ntz")
+    inp = _inputs(spark)
+    inp.recipients = nobody
+    store = FindingsStore(spark, f"{scratch}/findings")
+    for rows in (5, 10):
+        done = jobs.daily_run(inp, store, f"{scratch}/outbox", f"{scratch}/files", fx.AS_OF).collect()[0]
+        assert (done.as_of, done.records_saved, done.history_rows) == (fx.AS_OF, 5, rows)
+    later = jobs.daily_run(inp, store, f"{scratch}/outbox", f"{scratch}/files").collect()[0]
+    assert (later.transactions, later.anomalies, later.history_rows, later.alert_status) == (0, 0, 10, "no_anomalies")
+
+
+def test_replayed_runs_are_stored_or_quarantined(spark, scratch):
+    names = dict(fx.NAMES) | {1: None}
+    stamps = [fx.AS_OF, datetime(2024, 7, 1, 9)]
+    found = replay.scheduled_replay(fx.postings(spark), fx.accounts(spark, names), schedule(spark, stamps), 50.0)
+    store = FindingsStore(spark, f"{scratch}/findings")
+    written = jobs.replay_to_history(found, store, 50.0, "Made-up Company")
+    rows = sorted(store.read().collect())
+    assert [r.anomaly_id for r in rows] == list(range(1, written + 1))
+    assert [r.detected_at for r in rows] == sorted(r.detected_at for r in rows) and {r.detected_at for r in rows} == set(stamps)
+    assert written + store.quarantined().count() == found.count()
 
 
 def test_no_flags_no_write(spark, scratch):
