@@ -23,7 +23,7 @@ from ledgerwatch.operators import alerts, detect, findings, journal, ledger, rol
 from ledgerwatch.operators.execution import frozen, path_exists
 from ledgerwatch.operators.order import ledger_sort, with_positions
 from ledgerwatch.sources import export
-from ledgerwatch.sources.store import FindingsStore, upsert_by_key
+from ledgerwatch.sources.store import FindingsStore, stored_beside, upsert_by_key
 from ledgerwatch.sources.tables import FINDINGS_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -230,7 +230,7 @@ def store_rollup(rollup_df: DataFrame, path: str) -> None:
 def merge_into_rollup(new_lines: DataFrame, accounts: DataFrame, as_of: datetime, path: str) -> None:
     """Add newly loaded postings to a stored rollup instead of rebuilding it.
 
-    The new rows are aggregated first; only the days they touch are read back,
+    The new rows are aggregated first; only the months they touch are read back,
     summed with them by group key (existing groups grow, new groups appear,
     none is removed) and rewritten.
     """
@@ -240,9 +240,7 @@ def merge_into_rollup(new_lines: DataFrame, accounts: DataFrame, as_of: datetime
         .withColumn(part, rollup.rollup_partition())
     delta = frozen(delta)
     if path_exists(spark, path):
-        current = spark.read.option("basePath", path).parquet(path)
-        touched = delta.select(part).distinct()
-        old = current.join(F.broadcast(touched), part, "left_semi")
+        old = stored_beside(delta, path, part)
         both = old.unionByName(delta.select(*old.columns))
         delta = (both.groupBy(*rollup.ROLLUP_KEYS, part)
                  .agg(F.sum("amount").cast("decimal(29,2)").alias("amount")))
