@@ -1,8 +1,9 @@
 """Latent-semantic vectors of texts: weighted term counts on a few singular directions.
 
 Terms are words and word shapes (capitals, trailing symbols, a word repeated
-at once), hashed into ``TERMS`` columns.  The directions are fitted on a
-bounded sample; every text is then placed among them from its whole content.
+at once), hashed into ``TERMS`` columns.  The directions are fitted on labelled
+texts (``fit``) or on a whole corpus (``fit_corpus``); every text is then placed
+among them from its whole content.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from ledgerwatch.llm.text import LETTER_OR_DIGIT, mix, pieces, words
 TERMS = 4096
 _SHAPES = 1024
 DIRECTIONS = 48
+# Texts whose term products are added up by one matrix product.
+_TOGETHER = 1024
 
 
 def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -39,6 +42,15 @@ def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return counts.reshape(n, TERMS), np.diff(found.first)
 
 
+def _weights(texts: int, with_term: np.ndarray) -> np.ndarray:
+    return np.log((1 + texts) / (1 + with_term)).astype(np.float32) + 0.1
+
+
+def _scaled(counts: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    scaled = np.log1p(counts).astype(np.float32) * weight
+    return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-9)
+
+
 class Space(NamedTuple):
     """Term weights and the directions that texts are projected on."""
 
@@ -47,17 +59,14 @@ class Space(NamedTuple):
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         """Unit vectors of texts; a text without words gets the zero vector."""
-        scaled = np.log1p(counts).astype(np.float32) * self.weight
-        scaled /= np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-9)
-        placed = scaled @ self.basis
+        placed = _scaled(counts, self.weight) @ self.basis
         return placed / np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
 
 
 def fit(counts: np.ndarray) -> Space:
     """Fit term weights and directions on the term counts of a sample of texts."""
-    weight = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 0.1
-    scaled = np.log1p(counts).astype(np.float32) * weight
-    scaled /= np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-9)
+    weight = _weights(len(counts), (counts > 0).sum(0))
+    scaled = _scaled(counts, weight)
     basis = np.random.default_rng(7).standard_normal((TERMS, DIRECTIONS + 8)).astype(np.float32)
     for _ in range(5):  # subspace iteration
         basis, _ = np.linalg.qr(scaled.T @ (scaled @ basis))
@@ -65,6 +74,91 @@ def fit(counts: np.ndarray) -> Space:
     return Space(weight, (basis @ turn.T)[:, :DIRECTIONS].copy())
 
 
+def _texts_with_term(batches):
+    """For each term the number of texts that have it; term -1 counts all texts with words."""
+    total = np.zeros(TERMS + 1, np.int64)
+    for batch in batches:
+        for piece in pieces(batch):
+            counts, size = term_counts(piece["text"])
+            total += np.append((counts > 0).sum(0), (size > 0).sum())
+    term = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(np.where(term == TERMS, -1, term), pa.int32()), pa.array(total[term])],
+                                     ["term", "n"])
+
+
+def _products(weight: np.ndarray):
+    """Sums over texts of the products of each term with itself and later ones."""
+    def run(batches):
+        total, waiting = np.zeros((TERMS, TERMS)), []
+
+        def add():
+            scaled = np.concatenate(waiting)
+            used = np.flatnonzero(scaled.any(0))
+            scaled = scaled[:, used]
+            total[np.ix_(used, used)] += scaled.T @ scaled
+            waiting.clear()
+
+        for batch in batches:
+            for piece in pieces(batch):
+                counts, _ = term_counts(piece["text"])
+                for i in range(0, len(counts), _TOGETHER):
+                    waiting.append(_scaled(counts[i:i + _TOGETHER], weight))
+                    if sum(map(len, waiting)) >= _TOGETHER:
+                        add()
+        if waiting:
+            add()
+        for first in range(0, TERMS, 256):
+            terms, others, sums = [], [], []
+            for term in range(first, first + 256):
+                # Multiples of one small unit add up to the same total in any order.
+                row = np.rint(total[term, term:] * 2**20) / 2**20
+                other = np.flatnonzero(row)
+                if len(other):
+                    terms.append(term)
+                    others.append((other + term).astype(np.uint16).tobytes())
+                    sums.append(row[other].astype(np.float32).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(terms, pa.int32()), pa.array(others, pa.binary()),
+                                              pa.array(sums, pa.binary())], ["term", "others", "sums"])
+    return run
+
+
+def _added(batches):
+    """One row for each term, with its sums over all partial ones."""
+    total = {}
+    for batch in batches:
+        for term, others, sums in zip(*(column.to_pylist() for column in batch.columns)):
+            row = total.setdefault(term, np.zeros(TERMS))
+            row[np.frombuffer(others, np.uint16)] += np.frombuffer(sums, np.float32)
+    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()),
+                                      pa.array([row.tobytes() for row in total.values()], pa.binary())], ["term", "sums"])
+
+
+def fit_corpus(docs: DataFrame) -> Space | None:
+    """Fit term weights and directions on all texts of ``docs``; None if there are no words.
+
+    Only the products of terms are gathered, whose number does not depend on
+    the corpus.  They have the same leading directions as the texts themselves.
+    """
+    texts = docs.select("text").filter("text IS NOT NULL")
+    found = texts.mapInArrow(_texts_with_term, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    if not found.num_rows:
+        return None
+    with_term = np.zeros(TERMS + 1, np.int64)
+    with_term[np.array(found["term"])] = np.array(found["n"])  # -1 is the last place
+    weight = _weights(with_term[-1], with_term[:-1])
+    rows = (texts.mapInArrow(_products(weight), "term int, others binary, sums binary").repartition("term")
+            .mapInArrow(_added, "term int, sums binary").toArrow())
+    products = np.zeros((TERMS, TERMS), np.float32)
+    for term, sums in zip(rows["term"], rows["sums"]):
+        products[term.as_py()] = np.frombuffer(sums.as_buffer(), np.float64)
+    products += np.triu(products, 1).T
+    basis = np.random.default_rng(7).standard_normal((TERMS, DIRECTIONS + 8)).astype(np.float32)
+    for _ in range(5):  # subspace iteration
+        basis, _ = np.linalg.qr(products @ basis)
+    _, turn = np.linalg.eigh(basis.T @ products @ basis)
+    return Space(weight, (basis @ turn[:, ::-1])[:, :DIRECTIONS].copy())
+
+
 def sample_counts(docs: DataFrame, columns: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Term counts of a bounded sample of texts, and the given integer columns beside them."""
     def run(batches):

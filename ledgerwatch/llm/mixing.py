@@ -5,7 +5,8 @@ proportional fitting (raking) scales the tokens of the cells to each target in
 turn until all marginals agree.  The ratio of a cell's new to its old tokens,
 divided by the largest such ratio, is the probability that its documents stay.
 
-A document's topic is the latent-semantic direction that it leans to most.
+A document's topic is the latent-semantic direction that it leans to most.  The
+directions come from all documents.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from ledgerwatch.llm.text import pieces
 from ledgerwatch.operators.execution import frozen
 
 TOPICS = 8
-FITTED_ON = 3000
 # Largest strata that are told apart in one dimension; the smaller ones form a stratum together.
 STRATA = 500
 DIMENSIONS = ("source", "lang", "topic")
@@ -32,9 +32,7 @@ OTHER = "(other)"
 
 def with_topics(docs: DataFrame, topic: str = "topic", tokens: str = "n_tokens") -> DataFrame:
     """Add a topic number and the number of words to every row; wordless texts get topic -1."""
-    sample = docs.select("text").filter("text IS NOT NULL").orderBy(F.xxhash64("text")).limit(FITTED_ON)
-    counts, _ = latent.sample_counts(sample, [])
-    space = latent.fit(counts) if len(counts) else None
+    space = latent.fit_corpus(docs)
 
     def run(batches):
         for batch in batches:
