@@ -12,6 +12,7 @@ directions come from all documents.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +20,17 @@ from pyspark.sql import types as T
 
 from ledgerwatch.llm import latent
 from ledgerwatch.llm.text import pieces
-from ledgerwatch.operators.execution import frozen
+from ledgerwatch.operators.execution import dimension as broadcast_if_small
+from ledgerwatch.operators.execution import frozen, is_bounded, scratch_dir
 
 TOPICS = 8
-# Largest strata that are told apart in one dimension; the smaller ones form a stratum together.
-STRATA = 500
+# Up to so many cells are raked in one process, which is faster than a Spark table for few of them.
+CELLS_HERE = 200_000
+# Raking ends after so many rounds, or when no cell changes by more than this part of all tokens.
+ROUNDS, CLOSE = 200, 1e-9
 DIMENSIONS = ("source", "lang", "topic")
 # Without given targets, shares are raised to this power, which lifts small strata.
 TEMPER = 0.9
-OTHER = "(other)"
 
 
 def with_topics(docs: DataFrame, topic: str = "topic", tokens: str = "n_tokens") -> DataFrame:
@@ -49,23 +52,57 @@ def with_topics(docs: DataFrame, topic: str = "topic", tokens: str = "n_tokens")
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *more]))
 
 
-def rake(cells: np.ndarray, targets: list[np.ndarray], rounds: int = 200) -> np.ndarray:
-    """Scale a table of tokens until the sums along every axis are in proportion to its target.
+def _rake_here(cells: pd.DataFrame, aims: dict[str, pd.DataFrame]) -> pd.DataFrame:
+    """``rake`` for cells that fit into one process."""
+    places = {d: pd.Index(aims[d][d]).get_indexer(cells[d]) for d in DIMENSIONS}
+    fitted, total = cells["n"].to_numpy(float), float(cells["n"].sum())
+    for _ in range(ROUNDS):
+        before = fitted
+        for dimension, place in places.items():
+            aim = aims[dimension]["aim"].to_numpy(float)
+            sums = np.bincount(place, fitted, len(aim))
+            aim = np.where(sums > 0, aim, 0)
+            aim = aim / max(aim.sum(), 1e-300) * total
+            fitted = fitted * np.divide(aim, sums, out=np.zeros(len(sums)), where=sums > 0)[place]
+        if np.abs(fitted - before).max(initial=0) <= CLOSE * total:
+            break
+    return cells.assign(fitted=fitted)
+
 
-    A stratum without tokens cannot be filled; its target is shared by the others.
+def rake(cells: DataFrame, aims: dict[str, DataFrame], here: int = CELLS_HERE) -> DataFrame:
+    """Add ``fitted`` to ``cells(source, lang, topic, n)``, whose sums follow ``aims``.
+
+    ``aims`` has a table of ``value, aim`` for each dimension, the first column
+    named like the dimension.  The tokens ``n`` are scaled until the sums of
+    each dimension are in proportion to its aims.  A value without tokens
+    cannot be filled; its aim is shared by the others.  More than ``here``
+    cells are scaled as a Spark table.
     """
-    fitted, total = cells.astype(float), cells.sum()
-    for _ in range(rounds):
-        before = fitted.copy()
-        for axis, target in enumerate(targets):
-            sums = fitted.sum(tuple(i for i in range(fitted.ndim) if i != axis))
-            aim = np.where(sums > 0, target, 0)
-            aim = aim / max(aim.sum(), 1e-300) * total
-            factor = np.divide(aim, sums, out=np.zeros(len(sums)), where=sums > 0)
-            fitted *= factor.reshape([-1 if i == axis else 1 for i in range(fitted.ndim)])
-        if np.abs(fitted - before).max(initial=0) <= 1e-9 * total:
+    if is_bounded(cells, here):
+        raked = _rake_here(cells.toPandas(), {d: aims[d].toPandas() for d in DIMENSIONS})
+        return cells.sparkSession.createDataFrame(raked, T.StructType([*cells.schema.fields, T.StructField("fitted", T.DoubleType())]))
+    total = cells.agg(F.sum("n")).first()[0]
+    scaled = {}
+    for dimension in DIMENSIONS:
+        whole = aims[dimension].agg(F.sum("aim")).first()[0] or 1e-300
+        scaled[dimension] = frozen(aims[dimension].select(dimension, (F.col("aim") / whole * total).alias("aim")))
+    fitted = cells.withColumn("fitted", F.col("n").cast("double"))
+    folder = scratch_dir(cells.sparkSession, "raking")
+    for number in range(ROUNDS):
+        fitted = fitted.withColumn("before", F.col("fitted"))
+        for dimension in DIMENSIONS:
+            sums = fitted.groupBy(dimension).agg(F.sum("fitted").alias("sum")).filter("sum > 0")
+            factor = sums.join(scaled[dimension], dimension).select(dimension, (F.col("aim") / F.col("sum")).alias("factor"))
+            fitted = fitted.join(factor, dimension, "left").withColumn(
+                "fitted", F.col("fitted") * F.coalesce("factor", F.lit(0.0))).drop("factor")
+        # Files, as checkpoints hand on what the optimiser knows of each column, which doubles with every round.
+        fitted.write.parquet(f"{folder}/{number}")
+        fitted = cells.sparkSession.read.parquet(f"{folder}/{number}")
+        reached, change = fitted.agg(F.sum("fitted"), F.max(F.abs(F.col("fitted") - F.col("before")))).first()
+        if change <= CLOSE * total:
             break
-    return fitted
+    # Aims of values without tokens are missing from the sum, so the others share them.
+    return fitted.select(*cells.columns, (F.col("fitted") * (total / max(reached, 1e-300))).alias("fitted"))
 
 
 def mixing_weights(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,
@@ -73,36 +110,28 @@ def mixing_weights(docs: DataFrame, targets: dict[str, dict[str, float]] | None
     """Add ``weight`` and ``probability`` to ``docs`` by its source, language and topic.
 
     ``targets`` gives wanted shares by dimension and value, NULL being the
-    value ``(none)``; a dimension without targets keeps tempered shares of the
-    corpus.  Values beyond the ``STRATA`` largest of a dimension are treated as
-    one.  ``weight`` is the factor that a token's share grows by.  Texts
-    without tokens have the weight of their cell.
+    value ``(none)``; values that it leaves out get no share.  A dimension
+    without targets keeps tempered shares of the corpus.  ``weight`` is the
+    factor that a token's share grows by.  Texts without tokens have the weight
+    of their cell, or 1 if the whole cell has none.
     """
     targets, columns = targets or {}, columns or {d: d for d in DIMENSIONS}
-    names, coded = [], docs
+    spark = docs.sparkSession
+    keys = {f"__{d}": F.coalesce(F.col(columns[d]).cast("string"), F.lit("(none)")) for d in DIMENSIONS}
+    coded = docs.withColumns(keys)
+    cells = frozen(coded.groupBy(*(F.col(k).alias(k[2:]) for k in keys)).agg(F.sum(tokens).alias("n")))
+    aims = {}
     for dimension in DIMENSIONS:
-        value = F.coalesce(F.col(columns[dimension]).cast("string"), F.lit("(none)"))
-        largest = [r[0] for r in docs.groupBy(value.alias("v")).agg(F.sum(tokens).alias("n"))
-                   .orderBy(F.desc("n"), "v").limit(STRATA).select("v").collect()]
-        names.append([*largest, OTHER])
-        place = F.coalesce(F.array_position(F.lit(largest) if largest else F.array(F.lit("")), value), F.lit(0))
-        coded = coded.withColumn(f"__{dimension}", F.when(place > 0, place - 1).otherwise(len(largest)).cast("int"))
-    keys = [f"__{d}" for d in DIMENSIONS]
-    found = coded.groupBy(*keys).agg(F.sum(tokens).alias("n")).toPandas()  # bounded by the strata
-    cells = np.zeros([len(n) for n in names])
-    at = tuple(found[k].to_numpy() for k in keys)
-    cells[at] = found["n"].to_numpy()
-    aims = []
-    for axis, (dimension, values) in enumerate(zip(DIMENSIONS, names)):
-        sums = cells.sum(tuple(i for i in range(3) if i != axis))
-        wanted = targets.get(dimension)
-        aims.append(np.array([wanted.get(v, 0.0) for v in values]) if wanted else sums**TEMPER)
-    ratio = np.divide(rake(cells, aims), cells, out=np.ones(cells.shape), where=cells > 0)
-    most = ratio[cells > 0].max(initial=1e-300)
-    found["weight"], found["probability"] = ratio[at], np.minimum(ratio[at] / most, 1.0)
-    schema = ", ".join([*(f"{k} int" for k in keys), "weight double", "probability double"])
-    table = docs.sparkSession.createDataFrame(found[[*keys, "weight", "probability"]], schema)
-    return coded.join(F.broadcast(table), keys).drop(*keys)
+        aims[dimension] = cells.groupBy(dimension).agg(F.pow(F.sum("n"), F.lit(TEMPER)).alias("aim"))
+        if wanted := targets.get(dimension):
+            given = spark.createDataFrame([(v, float(s)) for v, s in wanted.items()], f"{dimension} string, given double")
+            aims[dimension] = aims[dimension].join(given, dimension, "left").select(
+                dimension, F.coalesce("given", F.lit(0.0)).alias("aim"))
+    ratio = F.when(F.col("n") > 0, F.col("fitted") / F.col("n")).otherwise(1.0)
+    table = frozen(rake(cells, aims).select(*(F.col(d).alias(f"__{d}") for d in DIMENSIONS), "n", ratio.alias("weight")))
+    most = table.filter("n > 0").agg(F.max("weight")).first()[0] or 1e-300
+    table = table.drop("n").withColumn("probability", F.least(F.col("weight") / most, F.lit(1.0)))
+    return coded.join(broadcast_if_small(table), [*keys]).drop(*keys)
 
 
 def chance(seed: int = 0):
