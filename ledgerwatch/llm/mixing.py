@@ -2,8 +2,10 @@
 
 Documents are counted into cells of source, language and topic.  Iterative
 proportional fitting (raking) scales the tokens of the cells to each target in
-turn until all marginals agree.  The ratio of a cell's new to its old tokens,
-divided by the largest such ratio, is the probability that its documents stay.
+turn until all marginals agree.  The ratio of a cell's new to its old tokens is
+how often its documents are taken on average: the whole part for certain, and
+once more with the remainder as probability.  A rare cell is thus repeated, and
+does not thin out the others.
 
 A document's topic is the latent-semantic direction that it leans to most.  The
 directions come from all documents.
@@ -14,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,7 +109,7 @@ def rake(cells: DataFrame, aims: dict[str, DataFrame], here: int = CELLS_HERE) -
 
 def mixing_weights(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,
                    columns: dict[str, str] | None = None, tokens: str = "n_tokens") -> DataFrame:
-    """Add ``weight`` and ``probability`` to ``docs`` by its source, language and topic.
+    """Add ``weight`` to ``docs`` by its source, language and topic.
 
     ``targets`` gives wanted shares by dimension and value, NULL being the
     value ``(none)``; values that it leaves out get no share.  A dimension
@@ -128,9 +130,7 @@ def mixing_weights(docs: DataFrame, targets: dict[str, dict[str, float]] | None
             aims[dimension] = aims[dimension].join(given, dimension, "left").select(
                 dimension, F.coalesce("given", F.lit(0.0)).alias("aim"))
     ratio = F.when(F.col("n") > 0, F.col("fitted") / F.col("n")).otherwise(1.0)
-    table = frozen(rake(cells, aims).select(*(F.col(d).alias(f"__{d}") for d in DIMENSIONS), "n", ratio.alias("weight")))
-    most = table.filter("n > 0").agg(F.max("weight")).first()[0] or 1e-300
-    table = table.drop("n").withColumn("probability", F.least(F.col("weight") / most, F.lit(1.0)))
+    table = frozen(rake(cells, aims).select(*(F.col(d).alias(f"__{d}") for d in DIMENSIONS), ratio.alias("weight")))
     return coded.join(broadcast_if_small(table), [*keys]).drop(*keys)
 
 
@@ -139,23 +139,32 @@ def chance(seed: int = 0):
     return F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(2**40)) / float(2**40)
 
 
-def mixture(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
-    """Each document's cell, weight and probability, and whether the sample keeps it."""
+def _copies(chance: Column, size: float) -> Column:
+    """How often the sample takes a document."""
+    wanted = F.col("weight") * size
+    return (F.floor(wanted) + (chance < wanted - F.floor(wanted)).cast("int")).cast("int")
+
+
+def mixture(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, size: float = 1.0) -> DataFrame:
+    """Each document's cell and weight, and how many copies of it the sample has.
+
+    The sample has ``size`` times as many tokens as ``docs``.
+    """
     docs = docs.select("doc_id", "source", "lang", "text")
     topics = frozen(with_topics(docs).withColumn("chance", chance()).drop("text"))
     return mixing_weights(topics, targets).select(
-        "doc_id", "source", "lang", "topic", "n_tokens", "weight", "probability",
-        (F.col("chance") < F.col("probability")).alias("kept"))
+        "doc_id", "source", "lang", "topic", "n_tokens", "weight", _copies(F.col("chance"), size).alias("copies"))
 
 
-def sampled(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
-    """The documents that the sample keeps, with their columns as they were."""
+def sampled(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, size: float = 1.0) -> DataFrame:
+    """The documents that the sample takes, each as often as it does, with their columns as they were."""
     columns = docs.columns
     own = {"source": "source", "lang": "lang", "topic": "__leaning"}
     topics = frozen(with_topics(docs, "__leaning", "__size"))
     plain = topics.select(*(F.col(c).alias(f"_{i}") for i, c in enumerate(topics.columns)))
     own = {k: f"_{topics.columns.index(v)}" for k, v in own.items()}
-    kept = mixing_weights(plain.withColumns({"doc_id": F.col(f"_{columns.index('doc_id')}"),
-                                             "text": F.col(f"_{columns.index('text')}")}), targets, own,
-                          f"_{len(columns) + 1}").filter(chance() < F.col("probability"))
-    return kept.select(*(F.col(f"_{i}").alias(c) for i, c in enumerate(columns)))
+    taken = mixing_weights(plain.withColumns({"doc_id": F.col(f"_{columns.index('doc_id')}"),
+                                              "text": F.col(f"_{columns.index('text')}")}), targets, own,
+                           f"_{len(columns) + 1}").withColumn("copies", _copies(chance(), size))
+    return (taken.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+            .select(*(F.col(f"_{i}").alias(c) for i, c in enumerate(columns))))
