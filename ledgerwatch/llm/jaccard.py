@@ -311,12 +311,18 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
 
 def first_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` with the smallest ``doc_id`` of each group, all columns kept.
+    """The row of ``docs`` with the smallest ``doc_id`` of each group, all columns kept.
 
-    Repeated rows of one ``doc_id`` count as copies, so one of them stays.
-    Rows without ``doc_id`` stay only if their text has no n-gram at all.
+    Rows are told apart by id and text together, so different texts under one
+    ``doc_id`` stay, and so do texts without ``doc_id`` that are no copies; of
+    rows with the same id and text one stays.  Rows with neither ``doc_id`` nor
+    words all stay.
     """
-    groups = jaccard_groups(docs, size, percent)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.union(docs.filter("doc_id IS NULL AND trim(coalesce(text, '')) = ''"))
+    empty = F.col("doc_id").isNull() & ~F.coalesce("text", F.lit("")).rlike(r"\S")
+    keyed = docs.filter(~empty).withColumn("__key", F.xxhash64("doc_id", "text"))
+    groups = jaccard_groups(keyed.select(F.col("__key").alias("doc_id"), "text"), size, percent)
+    groups = groups.select(F.col("doc_id").alias("__key"), "component_id").distinct()
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "__key")
+    first = (keyed.select("doc_id", "__key").join(groups, "__key").groupBy("component_id")
+             .agg(F.min_by("__key", rank).alias("__key")).select("__key"))
+    return keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).drop("__key").union(docs.filter(empty))
