@@ -138,9 +138,10 @@ def _cells(size: int, percent: int):
                 count = np.bincount(row, minlength=len(piece))
                 content = _summed(row, mix(grams), len(piece)).view(np.int64)
                 own = np.searchsorted(_BANDS, np.maximum(count, 1), "right") - 1
-                # The largest set that can be linked with this one may lie one band higher.
+                # The largest set that can be linked with this one may lie some bands higher.
                 up = np.searchsorted(_BANDS, np.maximum(count, 1) * 100 // percent, "right") - 1
-                for band in (np.where(count > 0, own, -1), np.where((count > 0) & (up > own), up, -1)):
+                for higher in range((up - own).max(initial=0) + 1):
+                    band = np.where((count > 0) & (own + higher <= up), own + higher, -1)
                     cells, owner = _parts(row, grams, band, percent)
                     yield pa.RecordBatch.from_arrays([pa.array(cells.view(np.int64)), pa.array(content[owner])],
                                                      ["cell", "content"])
