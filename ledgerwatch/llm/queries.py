@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.llm import bpe, jaccard, licences, mixing, neighbours, pii, quality, search, toxicity
+from ledgerwatch.llm import (bpe, jaccard, languages, licences, mixing, neighbours, phrases, pii, quality, ranking, search,
+                             toxicity)
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -60,3 +61,16 @@ def largest_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def licences_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return licences.licence_labels(table(spark, folder, "documents"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return languages.language_predictions(table(spark, folder, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest in words to every benchmark item."""
+    return ranking.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
