@@ -2,9 +2,8 @@
 
 A replayed run at ``as_of`` scores the transactions with ``as_of - days <=
 posted_at <= as_of`` against baselines taken within that run only.  Runs that
-share an ``as_of`` share one window and get the same rows under their own ids.
-The run schedule is read once to the driver after a bounded count: it holds run
-parameters, one row per run, not ledger data.
+share an ``as_of`` get the same rows under their own ids.  A schedule may have
+any number of runs: postings and flags are kept as spans of runs.
 """
 
 from __future__ import annotations
@@ -16,179 +15,121 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.config import DEFAULT_LOOKBACK_DAYS, SWEEP_LOOKBACK_DAYS, SWEEP_THRESHOLDS
-from ledgerwatch.functions.columns import ts_lit, whole_factors
-from ledgerwatch.operators.execution import dimension
-from ledgerwatch.operators.windows import SlicedLedger, WindowSpec, windows_frame
+from ledgerwatch.functions.columns import whole_factors
+from ledgerwatch.operators.execution import dimension, frozen
+from ledgerwatch.operators.spans import Schedule
+from ledgerwatch.operators.windows import SlicedLedger, WindowSpec
 
-REPLAY_COLUMNS = ("run_id", "as_of", "account_id", "account_number", "account_name", "posted_at",
-                  "amount", "avg_amount", "txn_count", "deviation_pct")
+REPLAY_SCHEMA = ("run_id long, as_of timestamp_ntz, account_id long, account_number string, account_name string, "
+                 "posted_at timestamp_ntz, amount decimal(19,2), avg_amount double, txn_count long, deviation_pct double")
+COUNTS_SCHEMA = "run_id long, as_of timestamp_ntz, transactions long, anomalies long, anomaly_amount decimal(29,2)"
+LATE_SCHEMA = "run_id long, as_of timestamp_ntz, late_transactions long, late_amount decimal(29,2)"
+CHANGES_SCHEMA = ("run_id long, as_of timestamp_ntz, posting_id long, loaded_at timestamp_ntz, account_id long, "
+                  "change string")
+MOVES_SCHEMA = ("as_of timestamp_ntz, account_id long, entered long, entered_amount decimal(29,2), expired long, "
+                "expired_amount decimal(29,2), txn_count long, total_amount decimal(29,2), avg_amount double, previous_avg double")
 
-COUNTS_SCHEMA = ("run_id long, as_of timestamp_ntz, transactions long, anomalies long, "
-                 "anomaly_amount decimal(29,2)")
+
+def _columns(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")]
 
 
 def _zero_money(c: str) -> F.Column:
     return F.coalesce(F.col(c), F.lit(Decimal("0.00"))).cast("decimal(29,2)")
 
 
-class Replay:
-    """The windows of a run schedule and the runs that use each window."""
-
-    def __init__(self, postings: DataFrame, accounts: DataFrame, schedule: DataFrame,
-                 days: int = DEFAULT_LOOKBACK_DAYS, kind: str | None = None,
-                 keep: tuple[str, ...] = ()):
-        runs = schedule if kind is None else schedule.where(F.col("kind") == F.lit(kind))
-        runs = runs.select("run_id", "as_of")
-        rows = sorted(runs.collect(), key=lambda r: (r["as_of"], r["run_id"]))
-        self.spark, self.days = postings.sparkSession, days
-        stamps = sorted({r["as_of"] for r in rows})
-        window_of = {a: i for i, a in enumerate(stamps)}
-        self.run_rows = [(r["run_id"], r["as_of"], window_of[r["as_of"]]) for r in rows]
-        self.runs = self.spark.createDataFrame(
-            self.run_rows, "run_id long, as_of timestamp_ntz, window_id long")
-        specs = [WindowSpec(i, a - timedelta(days=days), a) for a, i in window_of.items()]
-        self.sliced = SlicedLedger(postings, accounts, specs, keep) if specs else None
-        self.window_frame = windows_frame(self.spark, specs) if specs else None
-
-    def empty(self, schema: str) -> DataFrame:
-        return self.spark.createDataFrame([], schema)
-
-    def flagged(self, threshold: float, stats: DataFrame | None = None) -> DataFrame:
-        return self.sliced.flagged_pairs(threshold, stats)
-
-    def late_totals(self) -> DataFrame:
-        """Per (window, account): postings loaded only after the run, and their amount.
-
-        A posting is late for the runs from its posting time until it is loaded
-        or leaves the lookback.  Only the two ends of that span are counted, and
-        running sums give the runs in between, so no posting is copied to runs.
-        """
-        stamps = [as_of for as_of, _ in sorted({(a, w) for _, a, w in self.run_rows})]
-        day = stamps[0].date()
-        days = []
-        while day <= stamps[-1].date():
-            days.append((day, sum(s.date() < day for s in stamps), [s for s in stamps if s.date() == day]))
-            day += timedelta(days=1)
-        runs_by_day = self.spark.createDataFrame(days, "day date, before int, stamps array<timestamp_ntz>")
-        gone = F.expr(f"posted_at + INTERVAL '{self.days}' DAY + INTERVAL '0.000001' SECOND")
-        end = lambda at, sign: F.struct(at.alias("at"), F.lit(sign).alias("sign"))
-        ends = (self.sliced.lines.where(F.col("loaded_at") > F.col("posted_at"))
-                .select("account_id", "amount", F.explode(F.array(
-                    end(F.col("posted_at"), 1), end(F.least(F.col("loaded_at"), gone), -1))).alias("end"))
-                .select("account_id", "amount", "end.*")
-                .join(dimension(runs_by_day), F.to_date("at") == F.col("day"), "left"))
-        # Window ids count the run times in order, so this is the first run from ``at`` on.
-        first = F.when(F.col("at") > ts_lit(stamps[-1]), len(stamps)).otherwise(
-            F.coalesce(F.col("before") + F.size(F.filter("stamps", lambda s: s < F.col("at"))), F.lit(0)))
-        steps = ends.groupBy("account_id", first.cast("long").alias("from")).agg(
-            F.sum("sign").alias("n"), F.sum(F.when(F.col("sign") > 0, F.col("amount")).otherwise(-F.col("amount"))).alias("total"))
-        account = Window.partitionBy("account_id").orderBy("from")
-        so_far = account.rowsBetween(Window.unboundedPreceding, 0)
-        return (steps.select("account_id", "from", F.coalesce(F.lead("from").over(account), F.lit(len(stamps))).alias("until"),
-                             F.sum("n").over(so_far).alias("late_n"), F.sum("total").over(so_far).alias("late_total"))
-                .where((F.col("late_n") > 0) & (F.col("from") < F.col("until")))
-                .select("account_id", "late_n", "late_total", F.explode(F.sequence("from", F.col("until") - 1)).alias("window_id")))
-
-
 def scheduled_replay(postings: DataFrame, accounts: DataFrame, schedule: DataFrame,
                      threshold: float, days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """One row per (run, flagged transaction), each run with its own baseline."""
-    rp = Replay(postings, accounts, schedule, days)
-    if rp.sliced is None:
-        return rp.empty(", ".join(f"{c} {t}" for c, t in zip(REPLAY_COLUMNS, (
-            "long", "timestamp_ntz", "long", "string", "string", "timestamp_ntz", "decimal(19,2)",
-            "double", "long", "double"))))
-    return rp.flagged(threshold).join(F.broadcast(rp.runs), "window_id").select(*REPLAY_COLUMNS)
-
-
-def _run_counts(rp: Replay, stats: DataFrame, flagged: DataFrame) -> DataFrame:
-    sizes = stats.groupBy("window_id").agg(F.sum("txn_count").alias("transactions"))
-    hits = flagged.groupBy("window_id").agg(F.count(F.lit(1)).alias("anomalies"),
-                                            F.sum("amount").alias("anomaly_amount"))
-    return (rp.runs.join(sizes, "window_id", "left").join(hits, "window_id", "left")
-            .select("run_id", "as_of",
-                    F.coalesce("transactions", F.lit(0)).cast("long").alias("transactions"),
-                    F.coalesce("anomalies", F.lit(0)).cast("long").alias("anomalies"),
-                    _zero_money("anomaly_amount").alias("anomaly_amount")))
+    runs = Schedule(schedule, days)
+    if not runs.size:
+        return runs.spark.createDataFrame([], REPLAY_SCHEMA)
+    lines = runs.lines(postings, accounts)
+    found = runs.flagged(lines, runs.baselines(runs.moves(lines)), threshold, stats=True)
+    average = F.col("total_amount").cast("double") / F.col("txn_count")
+    return (found.withColumn("number", F.explode(F.sequence("begin", F.col("end") - 1))).join(dimension(runs.runs), "number")
+            .withColumn("avg_amount", average)
+            .withColumn("deviation_pct", (F.col("amount").cast("double") - F.col("avg_amount")) / F.col("avg_amount") * 100.0)
+            .select(*_columns(REPLAY_SCHEMA)))
+
+
+def _run_counts(schedule: DataFrame, postings: DataFrame, accounts: DataFrame, threshold: float, days: int, known: bool) -> DataFrame:
+    runs = Schedule(schedule, days)
+    if not runs.size:
+        return runs.spark.createDataFrame([], COUNTS_SCHEMA)
+    lines = runs.lines(postings, accounts, known=known)
+    moves = frozen(runs.moves(lines))
+    entered = moves.groupBy("number").agg(F.sum(F.col("entered") - F.col("expired")).alias("n"))
+    so_far = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, 0)  # one row for each run time
+    sizes = runs.times.join(dimension(entered), "number", "left").select(
+        "number", F.coalesce(F.sum("n").over(so_far), F.lit(0)).alias("transactions"))
+    hits = runs.per_run(runs.flagged(lines, runs.baselines(moves), threshold), "begin", "end", "anomalies", "anomaly_amount")
+    return runs.runs.join(dimension(sizes), "number").join(dimension(hits), "number").select(*_columns(COUNTS_SCHEMA))
 
 
 def replay_run_counts(postings: DataFrame, accounts: DataFrame, schedule: DataFrame,
                       threshold: float, days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Per run: working-set size, anomalies flagged and their exact amount."""
-    rp = Replay(postings, accounts, schedule, days)
-    if rp.sliced is None:
-        return rp.empty(COUNTS_SCHEMA)
-    stats = rp.sliced.window_stats()
-    return _run_counts(rp, stats, rp.flagged(threshold, stats))
+    return _run_counts(schedule, postings, accounts, threshold, days, known=False)
 
 
 def replay_as_known(postings: DataFrame, accounts: DataFrame, schedule: DataFrame,
                     threshold: float, days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
-    """As ``replay_run_counts``, but each run sees only rows loaded by its run time.
-
-    Known baselines are the full window baselines minus the late rows.
-    """
-    rp = Replay(postings, accounts, schedule, days, keep=("loaded_at",))
-    if rp.sliced is None:
-        return rp.empty(COUNTS_SCHEMA)
-    full = rp.sliced.window_stats()
-    late = rp.late_totals()
-    known = (full.join(late, ["window_id", "account_id"], "left")
-             .select("window_id", "account_id",
-                     (F.col("txn_count") - F.coalesce("late_n", F.lit(0))).alias("txn_count"),
-                     (F.col("total_amount") - _zero_money("late_total")).cast("decimal(29,2)")
-                     .alias("total_amount"))
-             .where(F.col("txn_count") > 0))
-    def known_only(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(F.broadcast(rp.window_frame), "window_id")
-                .where(F.col("loaded_at") <= F.col("hi")).drop("lo", "hi"))
-
-    flagged = rp.sliced.flagged_pairs(threshold, stats=known, pair_filter=known_only)
-    return _run_counts(rp, known, flagged)
+    """As ``replay_run_counts``, but each run sees only rows loaded by its run time."""
+    return _run_counts(schedule, postings, accounts, threshold, days, known=True)
 
 
 def late_arrivals(postings: DataFrame, accounts: DataFrame, schedule: DataFrame,
                   days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Per run: rows of its window that were loaded only after it ran."""
-    rp = Replay(postings, accounts, schedule, days, keep=("loaded_at",))
-    if rp.sliced is None:
-        return rp.empty("run_id long, as_of timestamp_ntz, late_transactions long, late_amount decimal(29,2)")
-    late = rp.late_totals().groupBy("window_id").agg(
-        F.sum("late_n").alias("late_transactions"), F.sum("late_total").alias("late_amount"))
-    return (rp.runs.join(late, "window_id", "left")
-            .select("run_id", "as_of",
-                    F.coalesce("late_transactions", F.lit(0)).cast("long").alias("late_transactions"),
-                    _zero_money("late_amount").alias("late_amount")))
+    runs = Schedule(schedule, days)
+    if not runs.size:
+        return runs.spark.createDataFrame([], LATE_SCHEMA)
+    lines = runs.lines(postings, accounts, keep=("loaded_at",)).where("loaded_at > posted_at")
+    missing = runs.numbered(lines, F.col("loaded_at"), "loaded").withColumn("loaded", F.least("loaded", "until")).where("first < loaded")
+    late = runs.per_run(missing, "first", "loaded", "late_transactions", "late_amount")
+    return runs.runs.join(dimension(late), "number").select(*_columns(LATE_SCHEMA))
 
 
 def flag_changes(postings: DataFrame, accounts: DataFrame, schedule: DataFrame,
                  threshold: float, days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Between consecutive scheduled runs: posting rows newly flagged or cleared.
 
-    Rows are identified by ``(posting_id, loaded_at)`` as a multiset.  Each
-    run's flags count +1 for it and -1 for the run after it; one aggregation
-    then gives every change, with no join between runs' flag sets.
+    Rows are identified by ``(posting_id, loaded_at)`` as a multiset.  A change
+    is where a span of flagged runs begins or ends; spans that touch cancel out.
     """
-    rp = Replay(postings, accounts, schedule, days, kind="scheduled",
-                keep=("posting_id", "loaded_at"))
-    if rp.sliced is None:
-        return rp.empty("run_id long, as_of timestamp_ntz, posting_id long, loaded_at timestamp_ntz, "
-                        "account_id long, change string")
-    order = [(run_id, window_id) for run_id, _, window_id in rp.run_rows]
-    nexts = [(order[i][1], order[i + 1][0]) for i in range(len(order) - 1)]
-    currents = [(w, r) for (r, w) in order[1:]]
-    link = rp.spark.createDataFrame(
-        [(w, r, 1) for w, r in currents] + [(w, r, -1) for w, r in nexts],
-        "window_id long, run_id long, sign int")
+    runs = Schedule(schedule.where(F.col("kind") == "scheduled"), days)
+    if not runs.size:
+        return runs.spark.createDataFrame([], CHANGES_SCHEMA)
+    lines = runs.lines(postings, accounts, keep=("posting_id", "loaded_at"))
+    found = runs.flagged(lines, runs.baselines(runs.moves(lines)), threshold)
     keys = ("posting_id", "loaded_at", "account_id")
-    flagged = rp.flagged(threshold).select("window_id", *keys)
-    net = (flagged.join(F.broadcast(link), "window_id")
-           .groupBy("run_id", *keys).agg(F.sum("sign").alias("d"))
-           .where(F.col("d") != 0))
-    change = F.when(F.col("d") > 0, F.lit("new")).otherwise(F.lit("cleared"))
-    return (net.join(F.broadcast(rp.runs.select("run_id", "as_of")), "run_id")
-            .select("run_id", "as_of", "posting_id", "loaded_at", "account_id",
-                    F.explode(F.array_repeat(change, F.abs(F.col("d")).cast("int"))).alias("change")))
+    step = lambda at, sign: F.struct(F.col(at).alias("number"), F.lit(sign).alias("sign"))
+    net = (found.select(*keys, F.explode(F.array(step("begin", 1), step("end", -1))).alias("step"))
+           .where((F.col("step.number") > 0) & (F.col("step.number") < runs.size))
+           .groupBy("step.number", *keys).agg(F.sum("step.sign").alias("more")).where("more != 0"))
+    # Of runs at one time only the first can differ from the run before it.
+    first = runs.runs.groupBy("number", "as_of").agg(F.min("run_id").alias("run_id"))
+    change = F.when(F.col("more") > 0, F.lit("new")).otherwise(F.lit("cleared"))
+    return (net.join(dimension(first), "number")
+            .withColumn("change", F.explode(F.array_repeat(change, F.abs("more").cast("int")))).select(*_columns(CHANGES_SCHEMA)))
+
+
+def baseline_moves(postings: DataFrame, accounts: DataFrame, schedule: DataFrame,
+                   days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """How account baselines move from one run time to the next: what entered the lookback and what expired.
+
+    One row per run time and account with a change.  The totals are carried on,
+    so no run reads its whole lookback again.
+    """
+    runs = Schedule(schedule, days)
+    if not runs.size:
+        return runs.spark.createDataFrame([], MOVES_SCHEMA)
+    moves = frozen(runs.moves(runs.lines(postings, accounts)))
+    average = F.when(F.col("txn_count") > 0, F.col("total_amount").cast("double") / F.col("txn_count"))
+    before = F.lag("avg_amount").over(Window.partitionBy("account_id").orderBy("number"))
+    return (moves.join(runs.baselines(moves), ["account_id", "number"]).withColumn("avg_amount", average)
+            .withColumn("previous_avg", before).join(dimension(runs.times), "number").select(*_columns(MOVES_SCHEMA)))
 
 
 def lookback_sweep(postings: DataFrame, accounts: DataFrame, as_of: datetime, threshold: float,
@@ -289,6 +230,23 @@ SELECT run_id, as_of, account_id, account_number, account_name, posted_at, amoun
        txn_count, deviation_pct FROM f
 """
 
+BASELINE_MOVES_SQL = _BASE + """
+t AS (SELECT as_of, lag(as_of) OVER (ORDER BY as_of) AS before FROM (SELECT DISTINCT as_of FROM run_schedule)),
+w AS (SELECT t.as_of, b.account_id, b.amount,
+             b.posted_at >= t.as_of - INTERVAL 365 DAY AND b.posted_at <= t.as_of AS here,
+             coalesce(b.posted_at >= t.before - INTERVAL 365 DAY AND b.posted_at <= t.before, false) AS there
+      FROM t JOIN base b ON b.posted_at <= t.as_of),
+m AS (SELECT as_of, account_id, count(*) FILTER (here AND NOT there) AS entered,
+             CAST(coalesce(sum(amount) FILTER (here AND NOT there), 0) AS DECIMAL(29,2)) AS entered_amount,
+             count(*) FILTER (there AND NOT here) AS expired,
+             CAST(coalesce(sum(amount) FILTER (there AND NOT here), 0) AS DECIMAL(29,2)) AS expired_amount,
+             count(*) FILTER (here) AS txn_count, CAST(coalesce(sum(amount) FILTER (here), 0) AS DECIMAL(29,2)) AS total_amount,
+             CAST(sum(amount) FILTER (here) AS DOUBLE) / nullif(count(*) FILTER (here), 0) AS avg_amount,
+             CAST(sum(amount) FILTER (there) AS DOUBLE) / nullif(count(*) FILTER (there), 0) AS previous_avg
+      FROM w GROUP BY as_of, account_id)
+SELECT * FROM m WHERE entered + expired > 0
+"""
+
 LATE_ARRIVALS_SQL = _BASE + """
 late AS (SELECT r.run_id, b.amount FROM run_schedule r JOIN base b
          ON b.posted_at >= r.as_of - INTERVAL 365 DAY AND b.posted_at <= r.as_of AND b.loaded_at > r.as_of)
