@@ -45,13 +45,12 @@ ROLLUP_VIEW_NAME = "posting_rollup"
 SWEEP_THRESHOLDS = tuple(float(t) for t in range(0, 201, 10))
 SWEEP_LOOKBACK_DAYS = (30, 90, 180, 365, 730)
 
-# Fixed review advice printed in every alert body.
+# Advice printed in every alert body: which report answers which question.
 REVIEW_ADVICE = (
-    "Open the source document behind every listed posting and compare the amounts",
-    "Check that whoever released the posting was entitled to",
-    "Look for the same account or counterparty in earlier findings",
-    "Ask the account's owner about postings that nobody can explain",
-    "Note the reason for each accepted posting, so the next reviewer finds it",
+    "The review list shows which of these postings a later credit already cancels",
+    "Amounts that stand twice in the double entries were probably keyed in again",
+    "An account whose level shifted for good, as its business changes show, needs a new normal and no correction",
+    "Where the median report does not list a posting, a single huge amount has moved the mean",
 )
 
 

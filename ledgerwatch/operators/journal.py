@@ -16,16 +16,20 @@ JOURNAL_COLUMNS = ("posting_id", "journal_id", "line_no", "account_id", "account
                    "credit", "memo", "source_system", "document_ref", "loaded_at")
 
 
+def judged(postings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add ``reject_reason``, NULL for postings with a known account and a time."""
+    known = accounts.where("account_id IS NOT NULL").select("account_id", F.lit(True).alias("known")).distinct()
+    reason = (F.when(F.col("account_id").isNull(), "null_account").when(F.col("known").isNull(), "orphan_account")
+              .when(F.col("posted_at").isNull(), "null_time"))
+    return postings.join(dimension(known), "account_id", "left").select(*postings.columns, reason.alias("reject_reason"))
+
+
 def current_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """The latest version of every posting, with its ``versions`` and ``reject_reason``."""
     rest = [c for c in JOURNAL_COLUMNS if c not in ("posting_id", "loaded_at")]
     latest = postings.groupBy("posting_id").agg(F.max(F.struct("loaded_at", *rest)).alias("row"),
                                                 F.size(F.collect_set("loaded_at")).cast("long").alias("versions"))
-    known = accounts.where("account_id IS NOT NULL").select("account_id", F.lit(True).alias("known")).distinct()
-    reason = (F.when(F.col("account_id").isNull(), "null_account").when(F.col("known").isNull(), "orphan_account")
-              .when(F.col("posted_at").isNull(), "null_time"))
-    return (latest.select("posting_id", "row.*", "versions").join(dimension(known), "account_id", "left")
-            .select(*JOURNAL_COLUMNS, "versions", reason.alias("reject_reason")))
+    return judged(latest.select("posting_id", "row.*", "versions").select(*JOURNAL_COLUMNS, "versions"), accounts)
 
 
 def accepted(postings: DataFrame, accounts: DataFrame) -> DataFrame:

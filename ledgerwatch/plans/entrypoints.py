@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.config import DEFAULTS, RunParams
-from ledgerwatch.operators import (alerts, detect, findings, history, journal as books, ledger, replay, report,
-                                   rollup, settings)
+from ledgerwatch.operators import (alerts, detect, findings, history, journal as books, ledger, medians, replay, report,
+                                   reversals, rollup, settings, shifts, tree)
 from ledgerwatch.operators.execution import frozen, path_exists, scratch_dir
-from ledgerwatch.plans import jobs
+from ledgerwatch.plans import jobs, nightly
 from ledgerwatch.sources import export
 from ledgerwatch.sources.store import FindingsStore, import_history
 from ledgerwatch.sources.tables import Ledger, account_names, journal
@@ -269,6 +269,12 @@ def clean_journal_load(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.load_journal(lg.postings, lg.accounts, scratch_dir(spark, "journal"))
 
 
+def nightly_load(spark: SparkSession, folder: str, books_path: str | None = None) -> DataFrame:
+    """Load the extracts that the lasting journal at ``books_path`` lacks; its whole log."""
+    lg = _ledger(spark, folder)
+    return nightly.nightly_load(lg.postings, lg.accounts, nightly.Books(spark, books_path or scratch_dir(spark, "books")))
+
+
 def double_entries(spark: SparkSession, folder: str) -> DataFrame:
     lg = _ledger(spark, folder)
     return books.double_entries(books.accepted(lg.postings, lg.accounts))
@@ -279,6 +285,33 @@ def monthly_trial_balance(spark: SparkSession, folder: str) -> DataFrame:
     return books.monthly_trial_balance(books.accepted(lg.postings, lg.accounts), lg.accounts)
 
 
+def reversed_postings(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _ledger(spark, folder)
+    return reversals.reversed_postings(books.accepted(lg.postings, lg.accounts))
+
+
+def review_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.review_worklist(_inputs(_ledger(spark, folder)), P)
+
+
+# Other views of a run.
+
+def median_detection(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _ledger(spark, folder)
+    return medians.median_detection(_txns(lg), lg.accounts, _threshold(lg))
+
+
+def business_changes(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _ledger(spark, folder)
+    return shifts.business_changes(_txns(lg), lg.accounts, _threshold(lg))
+
+
+def account_tree_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _ledger(spark, folder)
+    scored = detect.scored_transactions(lg.postings, lg.accounts, _threshold(lg), P.as_of, P.days)
+    return tree.account_tree_anomalies(lg.accounts, scored)
+
+
 # Posting rollup.
 
 def posting_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,8 +343,8 @@ def rollup_incremental_merge(spark: SparkSession, folder: str,
     path = scratch_dir(spark, "rollup")
     before = lg.postings.where(F.col("loaded_at") < F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz"))
     after = lg.postings.where(F.col("loaded_at") >= F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz"))
-    jobs.store_rollup(rollup.posting_rollup(before, lg.accounts, P.as_of), path)
-    jobs.merge_into_rollup(after, lg.accounts, P.as_of, path)
+    jobs.store_rollup(rollup.posting_rollup(before, lg.accounts, P.as_of), path, f"before {cut}")
+    jobs.merge_into_rollup(after, lg.accounts, P.as_of, path, f"from {cut}")
     return jobs.read_rollup(spark, path)
 
 
@@ -321,9 +354,15 @@ def scheduled_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Replayed findings of every scheduled run, which are also appended to a findings history."""
     lg = _ledger(spark, folder)
     threshold = _threshold(lg)
-    found = frozen(replay.scheduled_replay(lg.postings, lg.accounts, lg.schedule, threshold, P.days))
-    jobs.replay_to_history(found, _store(spark, lg, "replay"), threshold, P.company)
-    return found
+    found = replay.scheduled_replay(lg.postings, lg.accounts, lg.schedule, threshold, P.days)
+    return jobs.replay_to_history(found, _store(spark, lg, "replay"), threshold, P.company)
+
+
+def findings_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Detect all scheduled runs again and correct a copy of the folder's recent findings."""
+    lg = _ledger(spark, folder)
+    store = import_history(lg.table("recent_findings"), scratch_dir(spark, "backfill"))
+    return jobs.findings_backfill(_inputs(lg), lg.schedule, store, P)
 
 
 def replay_run_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,3 +383,8 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def flag_changes_between_runs(spark: SparkSession, folder: str) -> DataFrame:
     lg = _ledger(spark, folder)
     return replay.flag_changes(lg.postings, lg.accounts, lg.schedule, _threshold(lg), P.days)
+
+
+def baseline_moves(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _ledger(spark, folder)
+    return replay.baseline_moves(lg.postings, lg.accounts, lg.schedule, P.days)

@@ -16,18 +16,24 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerwatch.config import ROLLUP_VIEW_NAME, RunParams
-from ledgerwatch.functions.columns import ts_lit
-from ledgerwatch.operators import alerts, detect, findings, journal, ledger, rollup, settings
-from ledgerwatch.operators.execution import frozen, path_exists
+from ledgerwatch.functions.columns import net_amount, ts_lit
+from ledgerwatch.operators import alerts, detect, findings, journal, ledger, replay, reversals, rollup, settings
+from ledgerwatch.operators.execution import dimension, frozen
 from ledgerwatch.operators.order import ledger_sort, with_positions
+from ledgerwatch.plans.nightly import ROLLUP_SCHEMA, Books, nightly_load
 from ledgerwatch.sources import export
-from ledgerwatch.sources.store import FindingsStore, stored_beside, upsert_by_key
+from ledgerwatch.sources.store import STORED, FindingsStore
 from ledgerwatch.sources.tables import FINDINGS_SCHEMA
+from ledgerwatch.sources.versions import PART, Versions, month_part
 
 log = logging.getLogger(__name__)
 
+# What a stored rollup records of every load merged into it.
+MERGED_LOAD = T.StructType([T.StructField("load", T.StringType())])
+
 
 @dataclass
 class Inputs:
@@ -90,8 +96,8 @@ def detection_run(inp: Inputs, store: FindingsStore, params: RunParams) -> DataF
     history = store.read()
     start = history.agg(F.coalesce(F.max("anomaly_id"), F.lit(0))).collect()[0][0]
     good, bad = split_findings(flagged, params.strict)
+    store.quarantine(bad)  # first, so that a run that fails here leaves the history as it was
     written = store.append(frozen(findings.findings(good, history, params.created)))
-    store.quarantine(bad)
     if written == 0:
         return store.spark.createDataFrame([], FINDINGS_SCHEMA)
     return store.read().where(F.col("anomaly_id") > F.lit(start))
@@ -109,8 +115,9 @@ def detection_restart(inp: Inputs, store: FindingsStore, params: RunParams) -> D
     remaining = store.read().where(~same_run)
     good, bad = split_findings(flagged, params.strict)
     rows = frozen(findings.findings(good, remaining, params.created))
-    store.replace_run(rows, params.detected, params.company)
-    store.replace_quarantined(bad, params.detected, params.company)
+    this_run = store.spark.range(1).select(ts_lit(params.detected).alias("detected_at"))
+    store.replace_quarantined(bad, this_run, params.company)
+    store.replace_runs(rows, this_run, params.company)
     return store.read()
 
 
@@ -163,8 +170,8 @@ def _run_and_alert(inp: Inputs, store: FindingsStore, params: RunParams, outbox_
     threshold, flagged = run_anomalies(inp, params)
     flagged = frozen(flagged)
     good, bad = split_findings(flagged, params.strict)
+    quarantined = store.quarantine(bad)  # first, so that a run that fails here leaves the history as it was
     saved = store.append(frozen(findings.findings(good, store.read(), params.created)))
-    quarantined = store.quarantine(bad)
     txns = ledger.transactions(inp.postings, inp.accounts, params.as_of, params.days).count()
     row = alert_row(flagged, inp.recipients, params)
     status = row.select("status").collect()[0][0]
@@ -204,11 +211,35 @@ def daily_run(inp: Inputs, store: FindingsStore, outbox_path: str, attachments:
 
 
 def load_journal(postings: DataFrame, accounts: DataFrame, folder: str) -> DataFrame:
-    """Write the clean journal and the quarantined postings to a new ``folder``; return both."""
-    current = frozen(journal.current_postings(postings, accounts))
-    for name, kept in (("journal", F.col("reject_reason").isNull()), ("quarantine", F.col("reject_reason").isNotNull())):
-        current.where(kept).write.parquet(f"{folder}/{name}")
-    return current.sparkSession.read.parquet(f"{folder}/journal", f"{folder}/quarantine")
+    """Bring the clean journal and its quarantine at ``folder`` up to date; return both.
+
+    An extract that is already in them changes nothing.
+    """
+    books = Books(postings.sparkSession, folder)
+    nightly_load(postings, accounts, books)
+    return books.everything()
+
+
+def review_worklist(inp: Inputs, params: RunParams) -> DataFrame:
+    """Flagged postings of the clean journal, with what a reviewer looks up first.
+
+    Shows for each whether a credit cancels it, how many other entries are
+    equal to it, and the balance of its journal entry.
+    """
+    threshold = settings.threshold_value(inp.settings, params.setting_key)
+    books = frozen(journal.accepted(inp.postings, inp.accounts))
+    txns = ledger.transactions(books, inp.accounts, params.as_of, params.days, keep=("posting_id", "journal_id"))
+    flag = detect.flag_test(F.col("amount"), F.col("txn_count"), F.col("total_amount"), threshold)
+    flagged = frozen(detect.with_baseline(txns, inp.accounts).where(flag))
+    # Few postings are flagged; the lookups keep only rows that concern these.
+    entries = (books.join(dimension(flagged.select("journal_id").distinct()), "journal_id").groupBy("journal_id")
+               .agg(F.count(F.lit(1)).alias("entry_postings"), F.sum(net_amount()).cast("decimal(29,2)").alias("entry_balance")))
+    cancelled = reversals.reversed_postings(books).select("posting_id", "reversed_by")
+    twice = journal.double_entries(books).select(F.explode("posting_ids").alias("posting_id"), (F.col("postings") - 1).alias("copies"))
+    return (flagged.join(cancelled, "posting_id", "left").join(twice, "posting_id", "left").join(dimension(entries), "journal_id", "left")
+            .select("posting_id", "journal_id", "account_id", "account_number", "account_name", "posted_at", "amount", "avg_amount",
+                    ((F.col("amount").cast("double") - F.col("avg_amount")) / F.col("avg_amount") * 100.0).alias("deviation_pct"), "reversed_by",
+                    F.coalesce("copies", F.lit(0)).cast("long").alias("copies"), "entry_postings", "entry_balance"))
 
 
 def publish_rollup(inp: Inputs, as_of: datetime, name: str = ROLLUP_VIEW_NAME) -> DataFrame:
@@ -221,51 +252,93 @@ def connection_smoke(inp: Inputs, as_of: datetime, name: str = ROLLUP_VIEW_NAME)
     return rollup.smoke_lines(inp.postings.sparkSession, name)
 
 
-def store_rollup(rollup_df: DataFrame, path: str) -> None:
-    """Write a rollup as a keyed table partitioned by posting month."""
-    upsert_by_key(rollup_df.withColumn(rollup.ROLLUP_PARTITION, rollup.rollup_partition()), path,
-                  rollup.ROLLUP_KEYS, rollup.ROLLUP_PARTITION)
+def _rollups(spark: SparkSession, path: str) -> Versions:
+    return Versions(spark, path, MERGED_LOAD)
+
 
+def store_rollup(rollup_df: DataFrame, path: str, load: str) -> None:
+    """Start a stored rollup, kept by posting month, with the postings of ``load``."""
+    _add_to_rollup(rollup_df, path, load)
 
-def merge_into_rollup(new_lines: DataFrame, accounts: DataFrame, as_of: datetime, path: str) -> None:
+
+def merge_into_rollup(new_lines: DataFrame, accounts: DataFrame, as_of: datetime, path: str, load: str) -> None:
     """Add newly loaded postings to a stored rollup instead of rebuilding it.
 
-    The new rows are aggregated first; only the months they touch are read back,
-    summed with them by group key (existing groups grow, new groups appear,
-    none is removed) and rewritten.
+    Only the months that they touch are read back and rewritten.  ``load``
+    names these postings; it is recorded with the data, so merging it again
+    changes nothing.
     """
-    spark = new_lines.sparkSession
-    part = rollup.ROLLUP_PARTITION
-    delta = rollup.aggregate(rollup.rollup_lines(new_lines, accounts, as_of)) \
-        .withColumn(part, rollup.rollup_partition())
-    delta = frozen(delta)
-    if path_exists(spark, path):
-        old = stored_beside(delta, path, part)
-        both = old.unionByName(delta.select(*old.columns))
-        delta = (both.groupBy(*rollup.ROLLUP_KEYS, part)
-                 .agg(F.sum("amount").cast("decimal(29,2)").alias("amount")))
-    merged = frozen(delta)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part).parquet(path))
+    _add_to_rollup(rollup.aggregate(rollup.rollup_lines(new_lines, accounts, as_of)), path, load)
+
+
+def _add_to_rollup(sums: DataFrame, path: str, load: str) -> None:
+    spark = sums.sparkSession
+    stored = _rollups(spark, path)
+    if not stored.log().where(F.col("load") == load).isEmpty():
+        return
+    delta = frozen(sums.select(*ROLLUP_SCHEMA.names))
+    touched = sorted(r[0] for r in delta.select(month_part()).distinct().collect())  # months are few
+    merged = (stored.read("rollup", ROLLUP_SCHEMA, touched).unionByName(delta).groupBy(*rollup.ROLLUP_KEYS)
+              .agg(F.sum("amount").cast("decimal(29,2)").alias("amount")))
+    stored.change({"rollup": frozen(merged.withColumn(PART, month_part()))}, touched, spark.createDataFrame([(load,)], MERGED_LOAD))
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(path).select(*rollup.ROLLUP_KEYS, "amount")
+    return _rollups(spark, path).read("rollup", ROLLUP_SCHEMA)
+
+
+def _placed_findings(replayed: DataFrame, history: DataFrame, threshold: float, company: str) -> DataFrame:
+    """Stamp replayed rows and number them after ``history``, by run time, then in ledger order.
+
+    Rows that cannot be stored come last, so the others are numbered without a
+    gap.  All rows are sorted and kept once.
+    """
+    stamped = replayed.withColumns({"threshold_pct": F.lit(float(threshold)), "detected_at": F.col("as_of"), "company": F.lit(company)})
+    order = [F.size("broken_rules") > 0, F.col("detected_at").asc()] + ledger_sort()
+    return with_positions(stamped.withColumn("broken_rules", findings.broken_rules()), order, name="anomaly_id", start=findings.highest_id(history))
+
+
+def _split_placed(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the history stores of these rows, and what its quarantine does."""
+    fits = F.size("broken_rules") == 0
+    good = findings.projection(placed.where(fits), F.col("detected_at"), keep=("anomaly_id",)).select(*STORED)
+    return good, placed.where(~fits).select("account_id", "account_number", "account_name", "posted_at", "amount", "avg_amount",
+                                            "deviation_pct", "threshold_pct", "detected_at", "company", "broken_rules")
 
 
 def replay_to_history(replayed: DataFrame, store: FindingsStore, threshold: float,
-                      company: str) -> int:
-    """Append each replayed run's findings with ``detected_at`` equal to its run time.
+                      company: str) -> DataFrame:
+    """Append each replayed run's findings with ``detected_at`` equal to its run time; return ``replayed``.
 
-    Ids continue after the stored ones, ordered by run time, then ledger order.
     Rows that the history cannot hold go to its quarantine.
     """
-    good, bad = split_findings(replayed.select(
-        "account_id", "account_number", "account_name", "posted_at", "amount", "avg_amount",
-        "deviation_pct", F.lit(float(threshold)).alias("threshold_pct"),
-        F.col("as_of").alias("detected_at"), F.lit(company).alias("company")), strict=False)
-    projected = findings.projection(good, F.col("detected_at"))
-    order = [F.col("detected_at").asc()] + ledger_sort()
-    rows = with_positions(projected, order, name="anomaly_id", start=findings.highest_id(store.read()))
+    placed = _placed_findings(replayed, store.read(), threshold, company)
+    good, bad = _split_placed(placed)
     store.quarantine(bad)
-    return store.append(rows.select(*[f.name for f in FINDINGS_SCHEMA.fields]))
+    store.append(good)
+    return placed.select(*replayed.columns)
+
+
+def findings_backfill(inp: Inputs, schedule: DataFrame, store: FindingsStore, params: RunParams) -> DataFrame:
+    """Detect every run of ``schedule`` again and store the result in place of what its history holds.
+
+    Corrects runs that stopped midway, were written twice, or missed late
+    postings.  Only rows of ``params.company`` at the run times are replaced.
+    Doing it again gives the same history.  Returns one row for each run time.
+    """
+    threshold = settings.threshold_value(inp.settings, params.setting_key)
+    times = frozen(schedule.groupBy("as_of").agg(F.min("run_id").alias("run_id")))
+    found = replay.scheduled_replay(inp.postings, inp.accounts, times, threshold, params.days)
+    own = times.select(F.col("as_of").alias("detected_at"), F.lit(params.company).alias("company"))
+    history = store.read()
+    removed = frozen(history.join(dimension(own), ["detected_at", "company"], "left_semi").groupBy("detected_at").agg(F.count(F.lit(1)).alias("removed")))
+    placed = _placed_findings(found, history.join(dimension(own), ["detected_at", "company"], "left_anti"), threshold, params.company)
+    fits = F.when(F.size("broken_rules") == 0, F.col("anomaly_id"))
+    written = frozen(placed.groupBy("detected_at").agg(F.count(fits).alias("saved"), F.count_if(fits.isNull()).alias("quarantined"),
+                                                       F.min(fits).alias("first_id"), F.max(fits).alias("last_id")))
+    good, bad = (frozen(part) for part in _split_placed(placed))
+    store.replace_quarantined(bad, own, params.company)
+    store.replace_runs(good, own, params.company)
+    none = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return (times.withColumnRenamed("as_of", "detected_at").join(dimension(removed), "detected_at", "left").join(dimension(written), "detected_at", "left")
+            .select(F.col("detected_at").alias("as_of"), none("removed"), none("saved"), none("quarantined"), "first_id", "last_id"))

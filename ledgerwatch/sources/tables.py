@@ -85,6 +85,7 @@ SCHEMAS = {
     "gl_accounts": ACCOUNTS_SCHEMA,
     "ledger_settings": SETTINGS_SCHEMA,
     "anomaly_history": FINDINGS_SCHEMA,
+    "recent_findings": FINDINGS_SCHEMA,
     "alert_recipients": RECIPIENTS_SCHEMA,
     "run_schedule": SCHEDULE_SCHEMA,
 }

@@ -6,7 +6,6 @@ from datetime import date
 from ledgerwatch.operators import rollup
 from ledgerwatch.plans import entrypoints as ep
 from ledgerwatch.plans import jobs
-from ledgerwatch.sources.store import stored_beside
 from tests import fixtures as fx
 
 
@@ -31,23 +30,21 @@ def test_replay_plan_has_no_nested_loop_join(spark, data_dir):
     assert "PythonUDF" not in plan
 
 
-def test_rollup_merge_reads_only_touched_months(spark, scratch):
+def test_only_the_wanted_parts_of_a_stored_table_are_read(spark, scratch):
     path = f"{scratch}/rollup"
-    jobs.store_rollup(rollup.posting_rollup(fx.postings(spark), fx.accounts(spark), fx.AS_OF), path)
-    march = spark.createDataFrame([(date(2024, 3, 1),)], "posted_month date")
-    old = stored_beside(march, path, "posted_month")
-    assert {r.posted_month for r in old.collect()} == {date(2024, 3, 1)}
+    jobs.store_rollup(rollup.posting_rollup(fx.postings(spark), fx.accounts(spark), fx.AS_OF), path, "first")
+    old = jobs._rollups(spark, path).read("rollup", jobs.ROLLUP_SCHEMA, ["2024-03"])
+    assert {(r.posted_at.year, r.posted_at.month) for r in old.collect()} == {(2024, 3)}
     files = {r[0] for r in old.select("_metadata.file_path").collect()}
-    assert files and all("posted_month=2024-03-01" in f for f in files)
-    partition_filters = _plan(old).split("PartitionFilters: [")[1].split("PushedFilters")[0]
-    assert "posted_month" in partition_filters and "2024-03-01" in partition_filters
+    assert files and all("part=2024-03" in f for f in files)
 
 
 def test_rollup_merge_adds_to_old_groups_and_keeps_other_months(spark, scratch):
     path = f"{scratch}/rollup"
     whole, accounts = fx.postings(spark), fx.accounts(spark)
     late = "posting_id % 2 = 0"
-    jobs.store_rollup(rollup.posting_rollup(whole.where(f"NOT {late}"), accounts, fx.AS_OF), path)
-    jobs.merge_into_rollup(whole.where(late), accounts, fx.AS_OF, path)
+    jobs.store_rollup(rollup.posting_rollup(whole.where(f"NOT {late}"), accounts, fx.AS_OF), path, "first")
+    for _ in range(2):  # merging one load twice changes nothing
+        jobs.merge_into_rollup(whole.where(late), accounts, fx.AS_OF, path, "second")
     expected = rollup.posting_rollup(whole, accounts, fx.AS_OF).select(*rollup.ROLLUP_KEYS, "amount")
     assert sorted(map(tuple, jobs.read_rollup(spark, path).collect())) == sorted(map(tuple, expected.collect()))

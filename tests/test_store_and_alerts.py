@@ -82,7 +82,8 @@ def test_replayed_runs_are_stored_or_quarantined(spark, scratch):
     stamps = [fx.AS_OF, datetime(2024, 7, 1, 9)]
     found = replay.scheduled_replay(fx.postings(spark), fx.accounts(spark, names), schedule(spark, stamps), 50.0)
     store = FindingsStore(spark, f"{scratch}/findings")
-    written = jobs.replay_to_history(found, store, 50.0, "Made-up Company")
+    assert jobs.replay_to_history(found, store, 50.0, "Made-up Company").count() == found.count()
+    written = store.read().count()
     rows = sorted(store.read().collect())
     assert [r.anomaly_id for r in rows] == list(range(1, written + 1))
     assert [r.detected_at for r in rows] == sorted(r.detected_at for r in rows) and {r.detected_at for r in rows} == set(stamps)
