@@ -48,7 +48,7 @@ def median_detection(txns: DataFrame, accounts: DataFrame, threshold: float) ->
     scored = score(with_baseline(txns, accounts), threshold)
     both = F.col("low") + F.col("high")
     median = (both / 2).cast("decimal(20,3)")
-    return (scored.join(dimension(middle_amounts(txns)), "account_id")
+    return (scored.join(dimension(frozen(middle_amounts(txns))), "account_id")
             .withColumn("by_median", flag_test(F.col("amount"), F.lit(2), both, threshold)).withColumnRenamed("is_anomaly", "by_mean")
             .where("by_median OR by_mean").withColumn("median_amount", median)
             .withColumn("deviation_pct", (F.col("amount").cast("double") - median.cast("double")) / median.cast("double") * 100.0)

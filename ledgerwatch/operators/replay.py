@@ -47,7 +47,7 @@ def scheduled_replay(postings: DataFrame, accounts: DataFrame, schedule: DataFra
     lines = runs.lines(postings, accounts)
     found = runs.flagged(lines, runs.baselines(runs.moves(lines)), threshold, stats=True)
     average = F.col("total_amount").cast("double") / F.col("txn_count")
-    return (found.withColumn("number", F.explode(F.sequence("begin", F.col("end") - 1))).join(dimension(runs.runs), "number")
+    return (found.withColumn("number", F.explode(F.sequence("begin", F.col("end") - 1))).join(dimension(runs.runs, runs.small), "number")
             .withColumn("avg_amount", average)
             .withColumn("deviation_pct", (F.col("amount").cast("double") - F.col("avg_amount")) / F.col("avg_amount") * 100.0)
             .select(*_columns(REPLAY_SCHEMA)))
@@ -61,10 +61,10 @@ def _run_counts(schedule: DataFrame, postings: DataFrame, accounts: DataFrame, t
     moves = frozen(runs.moves(lines))
     entered = moves.groupBy("number").agg(F.sum(F.col("entered") - F.col("expired")).alias("n"))
     so_far = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, 0)  # one row for each run time
-    sizes = runs.times.join(dimension(entered), "number", "left").select(
+    sizes = runs.times.join(dimension(entered, runs.small), "number", "left").select(
         "number", F.coalesce(F.sum("n").over(so_far), F.lit(0)).alias("transactions"))
     hits = runs.per_run(runs.flagged(lines, runs.baselines(moves), threshold), "begin", "end", "anomalies", "anomaly_amount")
-    return runs.runs.join(dimension(sizes), "number").join(dimension(hits), "number").select(*_columns(COUNTS_SCHEMA))
+    return runs.runs.join(dimension(sizes, runs.small), "number").join(dimension(hits, runs.small), "number").select(*_columns(COUNTS_SCHEMA))
 
 
 def replay_run_counts(postings: DataFrame, accounts: DataFrame, schedule: DataFrame,
@@ -88,7 +88,7 @@ def late_arrivals(postings: DataFrame, accounts: DataFrame, schedule: DataFrame,
     lines = runs.lines(postings, accounts, keep=("loaded_at",)).where("loaded_at > posted_at")
     missing = runs.numbered(lines, F.col("loaded_at"), "loaded").withColumn("loaded", F.least("loaded", "until")).where("first < loaded")
     late = runs.per_run(missing, "first", "loaded", "late_transactions", "late_amount")
-    return runs.runs.join(dimension(late), "number").select(*_columns(LATE_SCHEMA))
+    return runs.runs.join(dimension(late, runs.small), "number").select(*_columns(LATE_SCHEMA))
 
 
 def flag_changes(postings: DataFrame, accounts: DataFrame, schedule: DataFrame,
@@ -111,7 +111,7 @@ def flag_changes(postings: DataFrame, accounts: DataFrame, schedule: DataFrame,
     # Of runs at one time only the first can differ from the run before it.
     first = runs.runs.groupBy("number", "as_of").agg(F.min("run_id").alias("run_id"))
     change = F.when(F.col("more") > 0, F.lit("new")).otherwise(F.lit("cleared"))
-    return (net.join(dimension(first), "number")
+    return (net.join(dimension(first, runs.small), "number")
             .withColumn("change", F.explode(F.array_repeat(change, F.abs("more").cast("int")))).select(*_columns(CHANGES_SCHEMA)))
 
 
@@ -129,7 +129,7 @@ def baseline_moves(postings: DataFrame, accounts: DataFrame, schedule: DataFrame
     average = F.when(F.col("txn_count") > 0, F.col("total_amount").cast("double") / F.col("txn_count"))
     before = F.lag("avg_amount").over(Window.partitionBy("account_id").orderBy("number"))
     return (moves.join(runs.baselines(moves), ["account_id", "number"]).withColumn("avg_amount", average)
-            .withColumn("previous_avg", before).join(dimension(runs.times), "number").select(*_columns(MOVES_SCHEMA)))
+            .withColumn("previous_avg", before).join(dimension(runs.times, runs.small), "number").select(*_columns(MOVES_SCHEMA)))
 
 
 def lookback_sweep(postings: DataFrame, accounts: DataFrame, as_of: datetime, threshold: float,

@@ -28,9 +28,9 @@ def level_shifts(txns: DataFrame) -> DataFrame:
     # Totals run on from account to account.  Counts and amounts are positive, so the smallest ones are those an account begins with.
     start = placed.groupBy("account_id").agg(F.min(F.col("n_here") - F.col("n")).alias("n_start"),
                                              F.min(F.col("total_here") - F.col("total")).alias("total_start"))
-    whole = txns.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_all"), F.sum("amount").alias("total_all"),
+    whole = frozen(txns.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_all"), F.sum("amount").alias("total_all"),
                                            (F.var_pop("amount") * F.count(F.lit(1))).alias("squares"),
-                                           F.min("amount").alias("least"), F.max("amount").alias("most")).where("least < most")
+                                           F.min("amount").alias("least"), F.max("amount").alias("most")).where("least < most"))
     sides = (placed.join(dimension(start), "account_id").join(dimension(whole), "account_id")
              .withColumn("n_before", F.col("n_here") - F.col("n") - F.col("n_start"))
              .withColumn("total_before", (F.col("total_here") - F.col("total") - F.col("total_start")).cast("decimal(25,2)")).where("n_before > 0"))
@@ -55,6 +55,7 @@ def business_changes(txns: DataFrame, accounts: DataFrame, threshold: float) ->
     still = flag_test(F.col("amount"), side("n"), side("total"), threshold)
     counts = flagged.join(dimension(shifts), "account_id").groupBy("account_id").agg(
         F.count(F.lit(1)).alias("anomalies"), F.count_if(still).alias("remaining"))
+    counts = frozen(counts)
     mean = lambda s: (F.col(f"total_{s}").cast("double") / F.col(f"n_{s}")).alias(f"avg_{s}")
     return shifts.join(dimension(counts), "account_id", "left").select(
         "account_id", "shift_at", F.col("n_before").alias("txns_before"), F.col("n_after").alias("txns_after"), mean("before"), mean("after"),

@@ -34,7 +34,9 @@ class Schedule:
         # One row for each run time, which is the length of the schedule.
         self.times = frozen(runs.select("as_of").distinct().withColumn("number", F.row_number().over(in_order).cast("long") - 1))
         self.first, self.last, self.size = self.times.agg(F.min("as_of"), F.max("as_of"), F.count(F.lit(1))).first()
-        self.runs = runs.select("run_id", "as_of").join(dimension(self.times), "as_of")
+        # Tables with a row for each run, run time or day of the schedule are as small as it is.
+        self.small = is_bounded(runs)
+        self.runs = runs.select("run_id", "as_of").join(dimension(self.times, self.small), "as_of")
         if self.size:
             stamps = self.times.groupBy(F.to_date("as_of").alias("day")).agg(
                 F.array_sort(F.collect_list("as_of")).alias("stamps"), F.min("number").alias("next"))
@@ -48,7 +50,7 @@ class Schedule:
         keyed = rows.withColumn("_at", at).withColumn("day", F.to_date("_at"))
         before = F.size(F.filter(F.coalesce("stamps", F.array().cast("array<timestamp_ntz>")), lambda s: s < F.col("_at")))
         number = F.when(F.col("_at") > ts_lit(self.last), F.lit(self.size)).otherwise(F.coalesce(F.col("next") + before, F.lit(0)))
-        return (keyed.join(dimension(self.by_day), "day", "left").withColumn(name, number.cast("long"))
+        return (keyed.join(dimension(self.by_day, self.small), "day", "left").withColumn(name, number.cast("long"))
                 .drop("_at", "day", "stamps", "next"))
 
     def lines(self, postings: DataFrame, accounts: DataFrame, keep: tuple[str, ...] = (), known: bool = False) -> DataFrame:
@@ -95,12 +97,13 @@ class Schedule:
         amount = F.col("amount").cast("double")
         # The margins are far above the rounding errors of doubles; in between, decimals decide.
         may = lambda c: amount >= F.col(c) - F.abs(c) * 1e-9
-        candidates = lines.join(dimension(lowest), "account_id").where(may("lowest")).drop("lowest")
+        few_accounts = is_bounded(lowest)
+        candidates = lines.join(dimension(lowest, few_accounts), "account_id").where(may("lowest")).drop("lowest")
 
         blocks = lambda a, b: F.explode(F.sequence(F.floor(F.col(a) / BLOCK), F.floor((F.col(b) - 1) / BLOCK)))
         packed = cuts.withColumn("block", blocks("number", "next")).groupBy("account_id", "block").agg(
             F.collect_list(F.struct("number", "next", "txn_count", "total_amount")).alias("known"), F.min("cut").alias("low"), F.max("cut").alias("high"))
-        small = is_bounded(packed, broadcast_max_rows(self.spark) // BLOCK)
+        small = few_accounts and is_bounded(cuts, broadcast_max_rows(self.spark))
         pairs = candidates.withColumn("block", blocks("first", "until")).join(dimension(packed, small), ["account_id", "block"]).where(may("low"))
         begin = F.greatest(F.col("first"), F.col("block") * BLOCK)
         end = F.least(F.col("until"), (F.col("block") + 1) * BLOCK)
@@ -123,5 +126,5 @@ class Schedule:
                  .groupBy("step.number").agg(F.sum("step.sign").alias("n"), F.sum(F.col("amount") * F.col("step.sign")).alias("total")))
         so_far = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, 0)  # one row for each run time
         total = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0))
-        return self.times.join(dimension(steps), "number", "left").select(
+        return self.times.join(dimension(steps, self.small), "number", "left").select(
             "number", total("n").cast("long").alias(n), total("total").cast("decimal(29,2)").alias(amount))

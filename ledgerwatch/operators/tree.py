@@ -71,12 +71,13 @@ def account_tree_anomalies(accounts: DataFrame, scored: DataFrame) -> DataFrame:
     flagged = F.when(F.col("is_anomaly"), F.col("amount"))
     own = scored.groupBy(F.col("account_id").alias("node")).agg(
         F.count(F.lit(1)).alias("transactions"), money("amount").alias("total_amount"), F.count(flagged).alias("anomalies"), money(flagged).alias("anomaly_amount"))
+    own = frozen(own)
     parents = accounts.groupBy(F.col("account_id").alias("node")).agg(F.max("parent_account_id").alias("up"))
     sums = ["accounts", "transactions", "total_amount", "anomalies", "anomaly_amount"]
     values = parents.join(dimension(own), "node", "left").fillna(0).withColumn("accounts", F.lit(1).cast("long")).select(
         "node", *sums[:2], F.coalesce("total_amount", F.lit(Decimal("0.00"))).alias("total_amount"), "anomalies",
         F.coalesce("anomaly_amount", F.lit(Decimal("0.00"))).alias("anomaly_amount"))
-    below = totals_below(parents, values, sums)
+    below = frozen(totals_below(parents, values, sums))
     rate = F.try_divide(F.col("anomalies") * 100.0, F.col("transactions"))
     kind = {"total_amount": "decimal(29,2)", "anomaly_amount": "decimal(29,2)"}
     return (accounts.select("account_id", F.col("description").alias("account_name")).join(dimension(below.withColumnRenamed("node", "account_id")), "account_id")

@@ -234,6 +234,7 @@ def review_worklist(inp: Inputs, params: RunParams) -> DataFrame:
     # Few postings are flagged; the lookups keep only rows that concern these.
     entries = (books.join(dimension(flagged.select("journal_id").distinct()), "journal_id").groupBy("journal_id")
                .agg(F.count(F.lit(1)).alias("entry_postings"), F.sum(net_amount()).cast("decimal(29,2)").alias("entry_balance")))
+    entries = frozen(entries)
     cancelled = reversals.reversed_postings(books).select("posting_id", "reversed_by")
     twice = journal.double_entries(books).select(F.explode("posting_ids").alias("posting_id"), (F.col("postings") - 1).alias("copies"))
     return (flagged.join(cancelled, "posting_id", "left").join(twice, "posting_id", "left").join(dimension(entries), "journal_id", "left")
