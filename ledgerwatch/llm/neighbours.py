@@ -5,8 +5,9 @@ gets a hierarchical graph: every vector is joined to near ones in different
 directions, and sparser layers above lead a search to the right region.  All
 vectors of a label are searched for in all of its shards.  A search keeps a
 beam of the best vectors so far; beams are widened until an audit against brute
-force misses nothing, and for every query whose whole beam is near.  Candidates
-are verified by their exact cosine, and links are united into components.
+force misses nothing.  Where a whole beam is near, the query is compared with
+the whole shard instead.  Candidates are verified by their exact cosine, and
+links are united into components.
 """
 
 from __future__ import annotations
@@ -114,39 +115,6 @@ class Graph:
         return ids, score
 
 
-def _near_pairs(graph: Graph, queries: np.ndarray, exact: np.ndarray, points: np.ndarray, least: float):
-    """All pairs of a query and a vector of the graph with cosine ``least`` or more."""
-    sample = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = queries[sample] @ graph.vectors.T >= least
-    beam, n = BEAM, len(points)
-    while beam < n:  # audit: the beam must hold everything that brute force finds
-        ids, score = graph.search(queries[sample], beam)
-        if ((score >= least).sum(1) >= np.minimum(truth.sum(1), beam)).all():
-            break
-        beam *= 2
-    left, found = np.arange(len(queries)), np.zeros((2, 0), int)
-    while len(left):
-        again, new = [], []
-        for i in range(0, len(left), 256):
-            rows = left[i:i + 256]
-            if beam >= n:
-                q, p = np.nonzero(queries[rows] @ graph.vectors.T >= least - 1e-4)
-            else:
-                ids, score = graph.search(queries[rows], beam)
-                again.append(rows[score[:, -1] >= least - 1e-4])
-                q, at = np.nonzero(score >= least - 1e-4)
-                p = ids[q, at]
-            sure = np.einsum("ij,ij->i", exact[rows[q]], points[p]) >= least
-            new.append(np.stack([rows[q], p])[:, sure])
-        found = np.unique(np.concatenate([found, *new], 1), axis=1)
-        count = np.bincount(found[0], minlength=len(queries))
-        most = left[np.argsort(-count[left], kind="stable")[:AUDITED]]
-        if beam < n and ((queries[most] @ graph.vectors.T >= least + 1e-4).sum(1) > count[most]).any():
-            again = [left[count[left] > 0]]  # the audit of the densest places failed
-        left, beam = np.concatenate([*again, np.zeros(0, int)]).astype(int), beam * 4
-    return found
-
-
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest index that links within one task reach."""
     root = np.arange(n)
@@ -161,6 +129,100 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
+class Links:
+    """Links between queries and points: how many each has, and the smallest node that they reach.
+
+    Nodes are the queries, then the points; if both are the ``same`` vectors, they are counted once.
+    """
+
+    def __init__(self, queries: np.ndarray, points: np.ndarray, least: float, same: bool, copies: np.ndarray, other_copies: np.ndarray):
+        self.queries, self.points, self.least, self.same = queries, points, least, same
+        self.copies, self.other_copies = copies, other_copies
+        self.shift = 0 if same else len(queries)
+        self.root = np.arange(self.shift + len(points))
+        self.links, self.exact = np.zeros(len(self.root), np.int64), np.zeros(len(queries), bool)
+        self.mirrored: list[np.ndarray] = []
+
+    def _join(self, q: np.ndarray, p: np.ndarray) -> None:
+        every = np.arange(len(self.root))
+        self.root = _roots(len(every), np.concatenate([q, every]), np.concatenate([p + self.shift, self.root]))
+
+    def compare(self, rows: np.ndarray) -> np.ndarray:
+        """Compare some queries with all points, as one matrix product; returns their numbers of near points."""
+        self.exact[rows] = True
+        near = self.queries[rows] @ self.points.T >= self.least
+        count = near.sum(1)
+        if self.same:
+            near[np.arange(len(rows)), rows] = False
+        at, p = np.nonzero(near)
+        q = rows[at]
+        self.links[:len(self.queries)] += np.bincount(q, self.other_copies[p], len(self.queries)).astype(np.int64)
+        if self.same:  # the other side may not see this link
+            self.mirrored.append(np.stack([p, q])[:, ~self.exact[p]])
+        else:
+            self.links[self.shift:] += np.bincount(p, self.copies[q], len(self.points)).astype(np.int64)
+        self._join(q, p)
+        return count
+
+    def add(self, pairs: np.ndarray) -> None:
+        """Add what searches found for the queries that were not compared with everything."""
+        pairs = pairs[:, ~self.exact[pairs[0]]]
+        if self.same:
+            both = np.concatenate([pairs, pairs[::-1], *self.mirrored], 1)
+            pairs = np.unique(both[:, ~self.exact[both[0]] & (both[0] != both[1])], axis=1)
+        q, p = pairs
+        self.links[:len(self.queries)] += np.bincount(q, self.other_copies[p], len(self.queries)).astype(np.int64)
+        if not self.same:
+            self.links[self.shift:] += np.bincount(p, self.copies[q], len(self.points)).astype(np.int64)
+        self._join(q, p)
+
+
+def _search(graph: Graph, links: Links) -> None:
+    """Find all links of ``links.queries`` in the graph.
+
+    Beams are widened until an audit has seen enough true links and missed none.
+    A query whose whole beam is near belongs to a dense group, which is compared
+    with everything instead of searched with ever wider beams.
+    """
+    least, low, beam = links.least - 1e-4, links.queries.astype(np.float32), BEAM
+    order = np.random.default_rng(5).permutation(len(low))
+    done = seen = 0
+    while done < len(order) and seen < AUDITED:
+        rows = order[done:done + 256]
+        true = links.compare(rows)
+        while beam < len(links.points):
+            _, score = graph.search(low[rows], beam)
+            if ((score >= least).sum(1) >= np.minimum(true, beam)).all():
+                break
+            beam *= 2
+        seen += int(true.sum()) - len(rows) * links.same
+        done += len(rows)
+    found, dense = [np.zeros((2, 0), int)], [np.zeros(0, int)]
+    for i in range(done, len(order), 256):
+        rows = order[i:i + 256]
+        if beam >= len(links.points):
+            dense.append(rows)
+            continue
+        ids, score = graph.search(low[rows], beam)
+        full = score[:, -1] >= least
+        dense.append(rows[full])
+        at, place = np.nonzero((score >= least) & ~full[:, None])
+        q, p = rows[at], ids[at, place]
+        sure = np.einsum("ij,ij->i", links.queries[q], links.points[p]) >= links.least
+        found.append(np.stack([q, p])[:, sure])
+    found, dense = np.concatenate(found, 1), np.concatenate(dense)
+    count = np.bincount(found[0], minlength=len(order))
+    most = np.argsort(-count, kind="stable")[:AUDITED]
+    most = most[count[most] > 0]
+    links.exact[dense] = True
+    if len(most) and (links.compare(most) > count[most]).any():  # the audit of the densest places failed
+        dense = np.concatenate([dense, np.flatnonzero((count > 0) & ~links.exact)])
+        links.exact[dense] = True
+    for i in range(0, len(dense), 256):
+        links.compare(dense[i:i + 256])
+    links.add(found)
+
+
 def _linked(least: float):
     """Links between the members of two shards, or within one."""
     def run(pair: pa.Table) -> pa.Table:
@@ -171,16 +233,10 @@ def _linked(least: float):
 
         (ids, copies, queries), (other, other_copies, points) = side("left"), side("right")
         same = np.array_equal(ids, other)
-        q, p = _near_pairs(Graph(points.astype(np.float32)), queries.astype(np.float32), queries, points, least)
-        if same:  # the graph may show a pair from one side only
-            q, p = np.concatenate([q, p]), np.concatenate([p, q])
-            q, p = np.unique(np.stack([q, p])[:, q != p], axis=1)
-            links = np.bincount(q, other_copies[p], len(ids))
-            node, root = ids, _roots(len(ids), q, p)
-        else:
-            links = np.concatenate([np.bincount(q, other_copies[p], len(ids)), np.bincount(p, copies[q], len(other))])
-            node, root = np.concatenate([ids, other]), _roots(len(ids) + len(other), q, p + len(ids))
-        return pa.table({"a": node, "b": node[root], "links": links.astype(np.int64)})
+        links = Links(queries, points, least, same, copies, other_copies)
+        _search(Graph(points.astype(np.float32)), links)
+        node = ids if same else np.concatenate([ids, other])
+        return pa.table({"a": node, "b": node[links.root], "links": links.links})
     return run
 
 

@@ -60,3 +60,20 @@ def test_quotes_link_replies_in_order(spark):
     assert {(r.conversation_id, r.position, r.message_id, r.parent_id, r.text) for r in found} == {
         (10, 1, 10, None, "Lunch today?"), (10, 2, 11, 10, "Yes"), (10, 3, 12, 11, "Fine"),
         (20, 1, 20, None, "Lunch today?"), (20, 2, 21, 20, "No"), (30, 1, 30, None, ""), (31, 1, 31, None, "hello")}
+
+
+def test_links_of_a_dense_group_over_several_shards(spark, monkeypatch):
+    # Made-up vectors: 500 near copies of one direction, 60 pairs, and others that are alone.
+    monkeypatch.setattr(neighbours, "SHARD", 400)
+    rng = np.random.default_rng(8)
+    group = rng.standard_normal(16) + rng.standard_normal((500, 16)) * 0.12
+    pairs = np.repeat(rng.standard_normal((60, 16)), 2, 0) + rng.standard_normal((120, 16)) * 0.05
+    vectors = np.concatenate([group, pairs, rng.standard_normal((700, 16))]).astype(np.float32)
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    np.fill_diagonal(linked, False)
+    root = neighbours._roots(len(unit), *np.nonzero(linked))
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in neighbours.near_copies(frame).collect()}
+    assert linked.sum(1).max() > 300
+    assert found == {i: (linked[i].sum(), root[i]) for i in range(len(unit))}
