@@ -31,7 +31,7 @@ LONGEST, LEAST, BEST = 5, 100, 2000
 # Size of the bitmaps of frequent phrases.
 BITS = 2**27
 # Words for each range of prefixes, phrases that a task holds, and questions that one task answers.
-RANGE_WORDS, HELD, ASKED = 2**20, 2**20, 2**19
+RANGE_WORDS, HELD, ASKED = 2**20, 2**19, 2**19
 
 _STOPS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _IN_WORD = ~(_STOPS | np.isin(np.arange(256), list(b" \t")))
@@ -185,7 +185,7 @@ def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     held[code][2] += more
                 else:  # bytes.lower leaves all but A to Z alone
                     held[code] = [name, whole[a:b].lower().decode(), more]
-            if len(held) > HELD // 2:
+            if len(held) > HELD // 4:
                 yield out()
                 held.clear()
     yield out()
@@ -323,7 +323,7 @@ def collocations(docs: DataFrame, least: int = LEAST, best: int = BEST) -> DataF
     spark, texts = docs.sparkSession, docs.select("text", "lang")
     folder = scratch_dir(spark, "phrases")
     (texts.mapInArrow(_vocabulary, "code binary, bit long, lang string, word string, n long")
-     .groupBy("code", "lang").agg(F.max("bit").alias("bit"), F.max("word").alias("word"), F.sum("n").alias("n"))
+     .groupBy("code", "lang", "bit", "word").agg(F.sum("n").alias("n"))
      .filter(F.col("code").isNull() | (F.col("n") >= least)).write.parquet(f"{folder}/words"))
     counted = spark.read.parquet(f"{folder}/words")
     vocabulary, totals = counted.filter("code IS NOT NULL"), counted.filter("code IS NULL").select("lang", F.col("n").alias("total"))
