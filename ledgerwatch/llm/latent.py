@@ -8,6 +8,7 @@ among them from its whole content.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,8 @@ from ledgerwatch.llm.text import LETTER_OR_DIGIT, mix, pieces, words
 TERMS = 4096
 _SHAPES = 1024
 DIRECTIONS = 48
-# Texts whose term products are added up by one matrix product.
-_TOGETHER = 1024
+# Texts whose term counts are held at a time.
+_TOGETHER = 512
 
 
 def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,11 +75,18 @@ def fit(counts: np.ndarray) -> Space:
     return Space(weight, (basis @ turn.T)[:, :DIRECTIONS].copy())
 
 
+def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each piece has bounded text and few rows, as a row of term counts is long."""
+    for piece in pieces(batch):
+        for i in range(0, len(piece), _TOGETHER):
+            yield piece.slice(i, _TOGETHER)
+
+
 def _texts_with_term(batches):
     """For each term the number of texts that have it; term -1 counts all texts with words."""
     total = np.zeros(TERMS + 1, np.int64)
     for batch in batches:
-        for piece in pieces(batch):
+        for piece in blocks(batch):
             counts, size = term_counts(piece["text"])
             total += np.append((counts > 0).sum(0), (size > 0).sum())
     term = np.flatnonzero(total)
@@ -86,58 +94,36 @@ def _texts_with_term(batches):
                                      ["term", "n"])
 
 
-def _products(weight: np.ndarray):
-    """Sums over texts of the products of each term with itself and later ones."""
+def _turned(weight: np.ndarray, basis: np.ndarray):
+    """Multiply the basis by the products of all terms, summed over texts, without forming these products."""
     def run(batches):
-        total, waiting = np.zeros((TERMS, TERMS)), []
-
-        def add():
-            scaled = np.concatenate(waiting)
-            used = np.flatnonzero(scaled.any(0))
-            scaled = scaled[:, used]
-            total[np.ix_(used, used)] += scaled.T @ scaled
-            waiting.clear()
-
+        total = np.zeros(basis.shape)
         for batch in batches:
-            for piece in pieces(batch):
-                counts, _ = term_counts(piece["text"])
-                for i in range(0, len(counts), _TOGETHER):
-                    waiting.append(_scaled(counts[i:i + _TOGETHER], weight))
-                    if sum(map(len, waiting)) >= _TOGETHER:
-                        add()
-        if waiting:
-            add()
-        for first in range(0, TERMS, 256):
-            terms, others, sums = [], [], []
-            for term in range(first, first + 256):
-                # Multiples of one small unit add up to the same total in any order.
-                row = np.rint(total[term, term:] * 2**20) / 2**20
-                other = np.flatnonzero(row)
-                if len(other):
-                    terms.append(term)
-                    others.append((other + term).astype(np.uint16).tobytes())
-                    sums.append(row[other].astype(np.float32).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(terms, pa.int32()), pa.array(others, pa.binary()),
-                                              pa.array(sums, pa.binary())], ["term", "others", "sums"])
+            for piece in blocks(batch):
+                scaled = _scaled(term_counts(piece["text"])[0], weight)
+                total += scaled.T @ (scaled @ basis)
+        # Multiples of one small unit add up to the same total in any order.
+        parts = (np.rint(total * 2**20) / 2**20).astype(np.float32).reshape(-1, 256, basis.shape[1])
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
+                                         ["part", "sums"])
     return run
 
 
 def _added(batches):
-    """One row for each term, with its sums over all partial ones."""
+    """One row for each part of the basis, with its sums over all tasks."""
     total = {}
     for batch in batches:
-        for term, others, sums in zip(*(column.to_pylist() for column in batch.columns)):
-            row = total.setdefault(term, np.zeros(TERMS))
-            row[np.frombuffer(others, np.uint16)] += np.frombuffer(sums, np.float32)
-    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()),
-                                      pa.array([row.tobytes() for row in total.values()], pa.binary())], ["term", "sums"])
+        for part, sums in zip(*(column.to_pylist() for column in batch.columns)):
+            total[part] = total.get(part, 0) + np.frombuffer(sums, np.float32).astype(float)
+    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([t.tobytes() for t in total.values()], pa.binary())],
+                                     ["part", "sums"])
 
 
-def fit_corpus(docs: DataFrame) -> Space | None:
+def fit_corpus(docs: DataFrame, directions: int = DIRECTIONS, rounds: int = 3) -> Space | None:
     """Fit term weights and directions on all texts of ``docs``; None if there are no words.
 
-    Only the products of terms are gathered, whose number does not depend on
-    the corpus.  They have the same leading directions as the texts themselves.
+    Each round reads all texts and turns a small basis towards their leading
+    directions.  Only the basis is gathered, whose size does not depend on the corpus.
     """
     texts = docs.select("text").filter("text IS NOT NULL")
     found = texts.mapInArrow(_texts_with_term, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
@@ -146,24 +132,21 @@ def fit_corpus(docs: DataFrame) -> Space | None:
     with_term = np.zeros(TERMS + 1, np.int64)
     with_term[np.array(found["term"])] = np.array(found["n"])  # -1 is the last place
     weight = _weights(with_term[-1], with_term[:-1])
-    rows = (texts.mapInArrow(_products(weight), "term int, others binary, sums binary").repartition("term")
-            .mapInArrow(_added, "term int, sums binary").toArrow())
-    products = np.zeros((TERMS, TERMS), np.float32)
-    for term, sums in zip(rows["term"], rows["sums"]):
-        products[term.as_py()] = np.frombuffer(sums.as_buffer(), np.float64)
-    products += np.triu(products, 1).T
-    basis = np.random.default_rng(7).standard_normal((TERMS, DIRECTIONS + 8)).astype(np.float32)
-    for _ in range(5):  # subspace iteration
-        basis, _ = np.linalg.qr(products @ basis)
-    _, turn = np.linalg.eigh(basis.T @ products @ basis)
-    return Space(weight, (basis @ turn[:, ::-1])[:, :DIRECTIONS].copy())
+    basis, _ = np.linalg.qr(np.random.default_rng(7).standard_normal((TERMS, directions + 8)))
+    for _ in range(rounds):  # subspace iteration
+        rows = (texts.mapInArrow(_turned(weight, basis.astype(np.float32)), "part int, sums binary").repartition("part")
+                .mapInArrow(_added, "part int, sums binary").toArrow().sort_by("part"))
+        turned = np.frombuffer(b"".join(rows["sums"].to_pylist())).reshape(basis.shape)
+        _, turn = np.linalg.eigh(basis.T @ turned)  # the basis is still orthonormal here
+        basis, _ = np.linalg.qr(turned @ turn[:, ::-1])
+    return Space(weight, basis[:, :directions].astype(np.float32))
 
 
 def sample_counts(docs: DataFrame, columns: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Term counts of a bounded sample of texts, and the given integer columns beside them."""
     def run(batches):
         for batch in batches:
-            for piece in pieces(batch):
+            for piece in blocks(batch):
                 counts, _ = term_counts(piece["text"])
                 row, term = np.nonzero(counts)
                 ends = np.searchsorted(row, np.arange(len(piece) + 1)).astype(np.int32)

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerwatch.llm import latent
-from ledgerwatch.llm.text import pieces
 from ledgerwatch.operators.execution import dimension as broadcast_if_small
 from ledgerwatch.operators.execution import frozen, is_bounded, scratch_dir
 
@@ -37,11 +36,11 @@ TEMPER = 0.9
 
 def with_topics(docs: DataFrame, topic: str = "topic", tokens: str = "n_tokens") -> DataFrame:
     """Add a topic number and the number of words to every row; wordless texts get topic -1."""
-    space = latent.fit_corpus(docs)
+    space = latent.fit_corpus(docs, TOPICS + 1)
 
     def run(batches):
         for batch in batches:
-            for piece in pieces(batch):
+            for piece in latent.blocks(batch):
                 found, size = latent.term_counts(piece["text"])
                 lean = np.full(len(piece), -1)
                 if space:  # the first direction is common to all texts

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from ledgerwatch.llm import latent
 from ledgerwatch.llm.labelled import labelled_sample, remainder
-from ledgerwatch.llm.text import pieces
 
 # Labelled texts that are sent to all tasks, and how many of them vote.
 VOTERS = 4000
@@ -43,7 +42,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, voters: int = VOTERS,
 
     def run(batches):
         for batch in batches:
-            for piece in pieces(batch):
+            for piece in latent.blocks(batch):
                 found, size = latent.term_counts(piece["text"])
                 score = np.full(len(piece), 0.5)
                 if space:
@@ -70,8 +69,8 @@ def quality_predictions(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose quality is good enough, with their columns as they were."""
-    hidden = "quality_score" if "quality_score" not in docs.columns else None
-    if hidden is None:
-        docs = docs.withColumnRenamed("quality_score", "quality_score_before")
-    kept = quality_scores(docs, labels).filter(F.col("quality_score") >= ACCEPT).drop("quality_score")
-    return kept if hidden else kept.withColumnRenamed("quality_score_before", "quality_score")
+    text = docs.columns.index("text")
+    own = docs.toDF(*(c if i == text else f"_{i}" for i, c in enumerate(docs.columns)))  # no name can clash now
+    ids = own.withColumn("doc_id", F.col(f"_{docs.columns.index('doc_id')}"))
+    kept = quality_scores(ids, labels).filter(F.col("quality_score") >= ACCEPT)
+    return kept.select(*own.columns).toDF(*docs.columns)
