@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.labelled import remainder
 from ledgerwatch.llm.text import LETTER_OR_DIGIT, mix, pieces, words
+from ledgerwatch.operators.execution import dimension
 
 FEATURES = 4096
 _RUNS = 3072  # places for letter runs; words have the others
@@ -184,9 +185,13 @@ def fit(docs: DataFrame, of_each: int = OF_EACH, in_all: int = IN_ALL) -> Langua
     It has at most ``of_each`` texts of a language, those with the smallest hash
     of their id, and ``in_all`` texts in all.
     """
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("chance", "doc_id"))
     good = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    chosen = good.select("doc_id", "lang").withColumn("place", place).filter(F.col("place") <= of_each).orderBy("place", "lang").limit(in_all)
+    # Only the ids with the smallest hashes are sorted, so a very common language fits into one task.
+    share = good.groupBy("lang").agg((F.lit(4.0 * of_each) / F.count(F.lit(1))).alias("share"))
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / float(2**40)
+    chosen = good.select("doc_id", "lang").join(dimension(share), "lang").withColumn("chance", chance).filter("chance < share")
+    chosen = chosen.withColumn("place", place).filter(F.col("place") <= of_each).orderBy("place", "lang").limit(in_all)
     # At most ``in_all`` ids, so the broadcast is bounded.
     texts = good.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi")
     sample = texts.select("lang", "text").mapInArrow(_vectors, "lang string, vector binary").limit(2 * in_all).toArrow()
