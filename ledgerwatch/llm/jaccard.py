@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.components import components
@@ -112,8 +112,21 @@ def _read(column: pa.Array) -> np.ndarray:
     return np.array(rows, np.int64).reshape(-1, COORDINATES)
 
 
-def _features(size: int):
-    """Size, content hash and count vector of every text's set."""
+def _cells(row: np.ndarray, grams: np.ndarray, count: np.ndarray, percent: int) -> pa.Array:
+    """The cells that each row's set belongs to."""
+    own = np.searchsorted(_BANDS, np.maximum(count, 1), "right") - 1
+    # The largest set that can be linked with this one may lie some bands higher.
+    up = np.searchsorted(_BANDS, np.maximum(count, 1) * 100 // percent, "right") - 1
+    found = [_parts(row, grams, np.where((count > 0) & (own + higher <= up), own + higher, -1), percent)
+             for higher in range((up - own).max(initial=0) + 1)]
+    cells, owner = (np.concatenate(side) for side in zip(*found))
+    order = np.argsort(owner, kind="stable")
+    ends = np.searchsorted(owner[order], np.arange(len(count) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, cells[order].view(np.int64))
+
+
+def _features(size: int, percent: int):
+    """Size, content hash, count vector and cells of every text's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
@@ -121,43 +134,25 @@ def _features(size: int):
                 row, grams = _sets(piece["text"], size)
                 point = np.bincount(row * COORDINATES + (grams % np.uint64(COORDINATES)).astype(np.int64),
                                     minlength=n * COORDINATES).reshape(n, COORDINATES)
+                count = np.bincount(row, minlength=n)
                 yield pa.RecordBatch.from_arrays(
-                    [piece["doc_id"], pa.array(np.bincount(row, minlength=n), pa.int64()),
-                     pa.array(_summed(row, mix(grams), n).view(np.int64)),
-                     _written(point)],
-                    ["doc_id", "n_shingles", "content", "point"])
-    return run
-
-
-def _cells(size: int, percent: int):
-    """One row for every cell that a text's set belongs to."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch):
-                row, grams = _sets(piece["text"], size)
-                count = np.bincount(row, minlength=len(piece))
-                content = _summed(row, mix(grams), len(piece)).view(np.int64)
-                own = np.searchsorted(_BANDS, np.maximum(count, 1), "right") - 1
-                # The largest set that can be linked with this one may lie some bands higher.
-                up = np.searchsorted(_BANDS, np.maximum(count, 1) * 100 // percent, "right") - 1
-                for higher in range((up - own).max(initial=0) + 1):
-                    band = np.where((count > 0) & (own + higher <= up), own + higher, -1)
-                    cells, owner = _parts(row, grams, band, percent)
-                    yield pa.RecordBatch.from_arrays([pa.array(cells.view(np.int64)), pa.array(content[owner])],
-                                                     ["cell", "content"])
+                    [piece["doc_id"], pa.array(count, pa.int64()), pa.array(_summed(row, mix(grams), n).view(np.int64)),
+                     _written(point), _cells(row, grams, count, percent)],
+                    ["doc_id", "n_shingles", "content", "point", "cells"])
     return run
 
 
-def _contents(size: int):
-    """The sets themselves; half of each hash is enough to compare two sets."""
+def _contents(size: int, whole: bool):
+    """The sets themselves, with whole hashes or the upper half of each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
                 row, grams = _sets(piece["text"], size)
                 ends = np.searchsorted(row, np.arange(len(piece) + 1)).astype(np.int32)
                 content = _summed(row, mix(grams), len(piece)).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(content), pa.ListArray.from_arrays(ends, (grams >> np.uint64(32)).astype(np.uint32).view(np.int32))], ["content", "grams"])
+                kept = grams.view(np.int64) if whole else (grams >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(content), pa.ListArray.from_arrays(ends, kept)],
+                                                 ["content", "grams"])
     return run
 
 
@@ -239,15 +234,35 @@ def _joined(pairs: DataFrame, side: str, table: DataFrame, columns: dict[str, st
     return pairs.join(table.select(F.col("content").alias(side), *(F.col(c).alias(n) for c, n in columns.items())), side)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose exact sets are similar enough."""
+def _compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int, whole: bool) -> DataFrame:
+    """``pairs(a, b)`` with ``spare``, the n-grams shared beyond those that a link needs, and ``doubt``.
+
+    ``doubt`` bounds how many n-grams can seem equal because half of their hashes are.
+    """
     wanted = frozen(pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
                     .join(sets.select("content", "doc_id"), "content"))
     texts = docs.join(wanted.select("doc_id"), "doc_id", "left_semi").select("text")
-    grams = frozen(texts.mapInArrow(_contents(size), "content long, grams array<int>").dropDuplicates(["content"]))
+    grams = frozen(texts.mapInArrow(_contents(size, whole), f"content long, grams array<{'long' if whole else 'int'}>")
+                   .dropDuplicates(["content"]))
     both = _joined(_joined(pairs, "a", grams, {"grams": "grams_a"}), "b", grams, {"grams": "grams_b"})
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    return both.filter(shared * (100 + percent) >= (F.size("grams_a") + F.size("grams_b")) * percent).select("a", "b")
+    shared, n, m = F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a"), F.size("grams_b")
+    largest = F.greatest(n, m).cast("double")
+    return both.select("a", "b", (shared - (n + m) * percent / (100 + percent)).alias("spare"),
+                       (4 + largest * largest / 2**28).alias("doubt"),
+                       (shared * (100 + percent) >= (n + m) * percent).alias("linked"))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose exact sets are similar enough.
+
+    Half of each hash tells most pairs; those near the line are compared on whole hashes.
+    """
+    rough = frozen(_compared(pairs, docs, sets, size, percent, False))
+    close = F.abs("spare") <= F.col("doubt")
+    sure, unsure = rough.filter(~close & F.col("linked")).select("a", "b"), rough.filter(close).select("a", "b")
+    if unsure.isEmpty():
+        return sure
+    return frozen(sure.union(_compared(unsure, docs, sets, size, percent, True).filter("linked").select("a", "b")))
 
 
 def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -261,23 +276,22 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    rows = frozen(docs.mapInArrow(_features(size), "doc_id long, n_shingles long, content long, point binary"))
-    same = rows.filter("n_shingles > 0").groupBy("content").agg(
-        F.min("doc_id").alias("doc_id"), F.min("point").alias("point"))
-    sets = frozen(same)
-
-    # Even a third of all texts in one cell would be a small part of these narrow rows.
-    cell = Window.partitionBy("cell")
-    members = (docs.select("text").mapInArrow(_cells(size, percent), "cell long, content long")
-               .select("cell", "content", F.min("content").over(cell).alias("a"), F.max("content").over(cell).alias("z")))
-    members = frozen(members.filter("a < z").select("cell", "content", "a").distinct())
+    rows = frozen(docs.mapInArrow(_features(size, percent),
+                                  "doc_id long, n_shingles long, content long, point binary, cells array<long>"))
+    # Copies leave here, so cells hold each set once.
+    sets = frozen(rows.filter("n_shingles > 0").groupBy("content").agg(
+        F.min("doc_id").alias("doc_id"), F.min("point").alias("point"), F.first("cells").alias("cells")))
+
+    placed = sets.select(F.explode("cells").alias("cell"), "content")
+    shared = placed.groupBy("cell").agg(F.min("content").alias("a"), F.max("content").alias("z")).filter("a < z")
+    members = frozen(placed.join(shared.select("cell", "a"), "cell"))
     pairs = members.filter("a != content").select("a", F.col("content").alias("b")).distinct()
     for side in "ab":
         pairs = _joined(pairs, side, sets, {"point": f"point_{side}"})
     # One pair for each set is enough to join a group; the trees find what it leaves apart.
     nearest = frozen(pairs.mapInArrow(_may_link(percent), "a long, b long").groupBy("b")
                      .agg(F.min("a").alias("a")).select("a", "b"))
-    links = frozen(_verified(nearest, docs, sets, size, percent))
+    links = _verified(nearest, docs, sets, size, percent)
     joined = components(links)
 
     known = members.join(joined.withColumnRenamed("node", "content"), "content", "left").select(

@@ -39,7 +39,7 @@ KINDS = [
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]",
          r"^(?!0|127\.|2[3-9]\d\.)", r"^(0|[1-9]\d{0,2})(\.(0|[1-9]\d{0,2})){3}$",
          r"(?i)\b(ip|address|host|server|from)\W*$"),
-    Kind("card", r"(?:(?<![0-9])|\G)[0-9](?:[\x20-]?[0-9])++", "[0-9]{2}|[0-9][ -][0-9]",
+    Kind("card", r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){11,}+", "[0-9](?:[ -]?[0-9]){11}",
          r"^(3[47]|4|5[1-5]|2[2-7]|6011|65|62)", r"^(\d{16}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}[ -]?\d{6}[ -]?\d{5})$",
          r"(?i)\b(card|visa|mastercard|amex|credit|debit|number|no)\W*$"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]",
@@ -82,16 +82,26 @@ def _possible(kind: str, span: Column) -> Column:
     return F.length(_digits(span)).between(12, 19) if kind == "card" else F.lit(True)
 
 
+def _sums_before(values: Column) -> Column:
+    """For each value the sum of all before it.
+
+    Sums are built in blocks, since every value added to an array copies it.
+    """
+    def scan(part: Column) -> Column:
+        return F.aggregate(part, F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("sums")),
+                           lambda s, x: F.struct((s["total"] + x).alias("total"), F.array_append(s["sums"], s["total"]).alias("sums")))
+
+    size = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(values))).cast("int"))
+    blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(values)), size),
+                         lambda at: scan(F.slice(values, at, size)))
+    before = scan(F.transform(blocks, lambda b: b["total"]))["sums"]
+    return F.flatten(F.zip_with(blocks, before, lambda b, start: F.transform(b["sums"], lambda x: x + start)))
+
+
 def _candidates(parts: Column, kind: Kind) -> Column:
     """Candidates of one kind with start, end and votes; offsets are code points."""
-    gaps = F.transform(parts["between"], lambda x: F.length(x))
-    sizes = F.transform(parts["found"], lambda x: F.length(x))
-    # Lengths of the texts between and of the spans, summed up from the left.
-    starts = F.aggregate(
-        F.arrays_zip(gaps.alias("gap"), sizes.alias("size")),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")),
-        lambda s, x: F.struct((s["at"] + x["gap"] + F.coalesce(x["size"], F.lit(0))).alias("at"),
-                              F.array_append(s["starts"], s["at"] + x["gap"]).alias("starts")))["starts"]
+    steps = F.zip_with(parts["between"], parts["found"], lambda gap, span: F.length(gap) + F.coalesce(F.length(span), F.lit(0)))
+    starts = F.zip_with(_sums_before(steps), parts["between"], lambda at, gap: at + F.length(gap))
     both = F.arrays_zip(parts["found"].alias("span"), parts["between"].alias("before"), starts.alias("start"))
     both = F.filter(both, lambda x: x["span"].isNotNull() & _possible(kind.name, x["span"]))
     return F.transform(both, lambda x: F.struct(
