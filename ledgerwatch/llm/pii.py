@@ -82,6 +82,11 @@ def _possible(kind: str, span: Column) -> Column:
     return F.length(_digits(span)).between(12, 19) if kind == "card" else F.lit(True)
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once even where lambdas read it again and again."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _sums_before(values: Column) -> Column:
     """For each value the sum of all before it.
 
@@ -91,11 +96,15 @@ def _sums_before(values: Column) -> Column:
         return F.aggregate(part, F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("sums")),
                            lambda s, x: F.struct((s["total"] + x).alias("total"), F.array_append(s["sums"], s["total"]).alias("sums")))
 
-    size = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(values))).cast("int"))
-    blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(values)), size),
-                         lambda at: scan(F.slice(values, at, size)))
-    before = scan(F.transform(blocks, lambda b: b["total"]))["sums"]
-    return F.flatten(F.zip_with(blocks, before, lambda b, start: F.transform(b["sums"], lambda x: x + start)))
+    def blocks(v: Column) -> Column:
+        size = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(v))).cast("int"))
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(v)), size), lambda at: scan(F.slice(v, at, size)))
+
+    def joined(parts: Column) -> Column:
+        before = scan(F.transform(parts, lambda b: b["total"]))["sums"]
+        return F.flatten(F.zip_with(parts, before, lambda b, start: F.transform(b["sums"], lambda x: x + start)))
+
+    return _once(_once(values, blocks), joined)
 
 
 def _candidates(parts: Column, kind: Kind) -> Column:
