@@ -62,6 +62,18 @@ def test_quotes_link_replies_in_order(spark):
         (20, 1, 20, None, "Lunch today?"), (20, 2, 21, 20, "No"), (30, 1, 30, None, ""), (31, 1, 31, None, "hello")}
 
 
+def test_quotes_of_single_lines(spark, monkeypatch):
+    # Made-up mails; most begin and end with the same words.
+    monkeypatch.setattr(quotes, "SPAN", 2)
+    mail = lambda *lines: "\n".join(["Hello,", *lines, "Regards"])
+    rows = [(1, mail("The roof leaks.", "", "Who can come?"), None), (2, mail("The door sticks."), None), (3, mail("Who can come?"), None),
+            (4, "> The roof leaks.\nSince when?\n> Who can come?\nMe", 1), (5, "> who can come?\nNot me", 3), (6, "> Hello,\nHello", 3),
+            (7, "> Hello,\n> The roof fell in.\n> Help\nwhat?", None), (8, "> The door sticks.\n> Regards\nPush", 2),
+            (9, "> Me\n> > Who can come?\nThanks", 4), (10, "Hello,\n> Hello,\nagain", 3)]
+    found = quotes.conversations(spark.createDataFrame([r[:2] for r in rows], "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {r[0]: r[2] for r in rows}
+
+
 def test_links_of_a_dense_group_over_several_shards(spark, monkeypatch):
     # Made-up vectors: 500 near copies of one direction, 60 pairs, and others that are alone.
     monkeypatch.setattr(neighbours, "SHARD", 400)
