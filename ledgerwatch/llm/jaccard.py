@@ -86,8 +86,14 @@ def _part_count(percent: int) -> np.ndarray:
     return np.minimum(differ + 1, few).astype(np.int64)
 
 
+def _first_places(row: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row's n-grams begin, and how many it has."""
+    count = np.bincount(row, minlength=length)
+    return np.cumsum(count) - count, count
+
+
 def _parts(row: np.ndarray, grams: np.ndarray, band: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """A cell for each part of each row's set, and the row that it belongs to."""
+    """The cells of each row's set, one for each part with n-grams, and the row that each belongs to."""
     parts = np.where(band < 0, 0, _part_count(percent)[band])
     first = np.concatenate([[0], np.cumsum(parts)])
     keep = parts[row] > 0
@@ -96,9 +102,18 @@ def _parts(row: np.ndarray, grams: np.ndarray, band: np.ndarray, percent: int) -
     content = _summed(slot, mix(grams ^ np.uint64(0x5DEECE66D)), first[-1])
     owner = np.repeat(np.arange(len(parts)), parts)
     label = (np.arange(first[-1]) - first[owner]) * 1000 + band[owner]
-    # Among many parts others are equal too, so parts without n-grams can be left out.
-    told = (content != 0) | (parts[owner] < 16)
-    return mix(content + mix(label.astype(np.uint64)))[told], owner[told]
+    told = content != 0
+    cells, owner_of = mix(content + mix(label.astype(np.uint64)))[told], owner[told]
+    # Among many parts others are equal too.  Two sets with few parts may agree only in one without
+    # n-grams, which says nothing about them; such sets also meet in the first of their n-grams.
+    bare = np.zeros(len(parts), bool)
+    bare[owner[~told]] = True
+    bare &= parts < 16
+    start, count = _first_places(row, len(parts))
+    # Linked sets share ``percent`` of either, so they share one of these in the order of hashes.
+    leading = bare[row] & (np.arange(len(row)) - start[row] <= count[row] - -(-count[row] * percent // 100))
+    more = mix(mix(grams[leading]) + mix(band[row[leading]].astype(np.uint64) + np.uint64(500)))
+    return np.concatenate([cells, more]), np.concatenate([owner_of, row[leading]])
 
 
 def _written(points: np.ndarray) -> pa.Array:
