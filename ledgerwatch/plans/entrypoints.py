@@ -11,16 +11,17 @@ session's shared checkpoint folder, never into ``folder``.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.config import DEFAULTS, RunParams
+from ledgerwatch.functions.columns import ts_lit
 from ledgerwatch.operators import (alerts, detect, findings, history, journal as books, ledger, medians, replay, report,
                                    reversals, rollup, settings, shifts, tree)
 from ledgerwatch.operators.execution import frozen, path_exists, scratch_dir
-from ledgerwatch.plans import jobs, nightly
+from ledgerwatch.plans import jobs, nightly, standing
 from ledgerwatch.sources import export
 from ledgerwatch.sources.store import FindingsStore, import_history
 from ledgerwatch.sources.tables import Ledger, account_names, journal
@@ -275,6 +276,20 @@ def nightly_load(spark: SparkSession, folder: str, books_path: str | None = None
     return nightly.nightly_load(lg.postings, lg.accounts, nightly.Books(spark, books_path or scratch_dir(spark, "books")))
 
 
+def standing_detection(spark: SparkSession, folder: str, books_path: str | None = None) -> DataFrame:
+    """The runs of two days in a row on the lasting journal at ``books_path``; what the second one flags.
+
+    Each run is preceded by the load of all extracts of earlier days.
+    """
+    lg = _ledger(spark, folder)
+    lasting = nightly.Books(spark, books_path or scratch_dir(spark, "books"))
+    for as_of in (P.as_of - timedelta(days=1), P.as_of):
+        arrived = F.col("loaded_at") < ts_lit(datetime(as_of.year, as_of.month, as_of.day))
+        nightly.nightly_load(lg.postings.where(arrived), lg.accounts, lasting)
+        flagged = standing.standing_detection(lasting, lg.accounts, _threshold(lg), as_of, P.days)
+    return flagged
+
+
 def double_entries(spark: SparkSession, folder: str) -> DataFrame:
     lg = _ledger(spark, folder)
     return books.double_entries(books.accepted(lg.postings, lg.accounts))

@@ -1,13 +1,13 @@
 """The lasting clean journal, brought up to date with every nightly extract.
 
-Journal, quarantine and posting rollup change together, by month.  All extracts
+Journal, quarantine, posting rollup and day sums change together, by month.  All extracts
 that were not loaded yet are taken at once; the log still tells what each one of
 them brought.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,9 @@ STATE_SCHEMA = T.StructType([*POSTINGS_SCHEMA.fields, T.StructField("versions",
 ROLLUP_SCHEMA = T.StructType([
     T.StructField("account_id", T.LongType()), T.StructField("account_number", T.StringType()), T.StructField("account_name", T.StringType()),
     T.StructField("posted_at", T.TimestampNTZType()), T.StructField("amount", T.DecimalType(29, 2))])
+SUMS_SCHEMA = T.StructType([
+    T.StructField("account_id", T.LongType()), T.StructField("day", T.DateType()), T.StructField("txn_count", T.LongType()),
+    T.StructField("total_amount", T.DecimalType(29, 2))])
 
 
 class Books:
@@ -51,10 +54,29 @@ class Books:
         """The posting rollup of the calendar year before ``as_of``."""
         return self.tables.read("rollup", ROLLUP_SCHEMA).where(F.col("posted_at") >= ts_lit(years_before(as_of, ROLLUP_LOOKBACK_YEARS)))
 
+    def months_from(self, start: date) -> list[str]:
+        """The months of the journal from that of ``start`` on."""
+        return [p for p in self.tables.parts("journal") if f"{start.year:04}-{start.month:02}" <= p < "none"]
+
+    def day_sums(self, parts: list[str] | None = None) -> DataFrame:
+        """Number and sum of each account's net debits by day."""
+        return self.tables.read("day_sums", SUMS_SCHEMA, parts)
+
+    def moves(self, since: int) -> DataFrame:
+        """How the day sums moved with each change after number ``since``."""
+        return self.tables.read("moves", SUMS_SCHEMA, since=since)
+
     def log(self) -> DataFrame:
         return self.tables.log()
 
 
+def day_sums(postings: DataFrame, sign: int = 1) -> DataFrame:
+    """Number and sum of the net debits of each account and day, times ``sign``."""
+    lines = postings.select("account_id", F.to_date("posted_at").alias("day"), net_amount().alias("amount")).where("amount > 0")
+    return lines.groupBy("account_id", "day").agg(
+        (F.count(F.lit(1)) * sign).alias("txn_count"), (F.sum("amount") * sign).cast("decimal(29,2)").alias("total_amount"))
+
+
 def _day_totals(events: DataFrame, old: DataFrame, done: DataFrame) -> DataFrame:
     """What each load brought, and the size and balance of the journal after it."""
     state = lambda rows: rows.withColumn("state", F.struct("loaded_at", F.col("reject_reason").isNull().alias("good"), net_amount().alias("net")))
@@ -102,8 +124,16 @@ def nightly_load(postings: DataFrame, accounts: DataFrame, books: Books) -> Data
     touched = sorted(r[0] for r in current.unionByName(old).select(month_part()).distinct().collect())
     same = books.everything(touched).join(ids, "posting_id", "left_anti")
     now = frozen(current.unionByName(same).withColumn(PART, month_part()))
-    good = now.where("reject_reason IS NULL")
+    usable = lambda rows: rows.where("reject_reason IS NULL")
+    good = usable(now)
+    # No other change loads these dates, so its moves get a part that stays.
+    load = "load-" + str(events.agg(F.max("load_date")).first()[0])
+    moves = (day_sums(usable(current)).unionByName(day_sums(usable(old), -1)).groupBy("account_id", "day")
+             .agg(F.sum("txn_count").alias("txn_count"), F.sum("total_amount").cast("decimal(29,2)").alias("total_amount"))
+             .where("txn_count != 0 OR total_amount != 0"))
     lines = with_accounts(good.select("account_id", "account_number", "posted_at", net_amount().alias("amount")), accounts)
     books.tables.change({"journal": good, "quarantine": now.where("reject_reason IS NOT NULL"),
-                         "rollup": rollup.aggregate(lines).withColumn(PART, month_part())}, touched, _day_totals(events, old, done))
+                         "rollup": rollup.aggregate(lines).withColumn(PART, month_part()),
+                         "day_sums": day_sums(good).withColumn(PART, month_part("day")), "moves": moves.withColumn(PART, F.lit(load))},
+                        [*touched, load], _day_totals(events, old, done))
     return books.log()

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,19 +43,35 @@ class Versions:
             return self.spark.createDataFrame([], self.schema)
         return entries.where("said IS NOT NULL").select("said.*")
 
-    def _places(self, table: str) -> dict[str, str]:
-        """The folder of each part of ``table`` that has rows."""
+    def last_change(self) -> int:
+        """The number of the latest change, 0 if there was none."""
+        entries = self._log()
+        return (entries.agg(F.max("number")).first()[0] or 0) if entries is not None else 0
+
+    def last_said(self) -> Row | None:
+        """What was logged with the latest change, where that is a single row."""
+        entries = self._log()
+        last = entries.where("said IS NOT NULL").orderBy(F.desc("number")).first() if entries is not None else None
+        return last.said if last else None
+
+    def parts(self, table: str) -> list[str]:
+        """The parts of ``table`` that have rows."""
+        return sorted(self._places(table))
+
+    def _places(self, table: str, since: int = 0) -> dict[str, str]:
+        """The folder of each part of ``table`` that has rows and was written after change ``since``."""
         entries = self._log()
         if entries is None:
             return {}
         # One row for each change and part.
         rows = entries.where(F.col("tables").isNotNull()).select("number", PART, "version", F.array_contains("tables", table).alias("filled")).collect()
         latest = {r[PART]: r for r in sorted(rows)}
-        return {p: f"{self.path}/{table}/version={r.version}/{PART}={p}" for p, r in latest.items() if r.filled}
+        return {p: f"{self.path}/{table}/version={r.version}/{PART}={p}" for p, r in latest.items()
+                if r.filled and r.number > since}
 
-    def read(self, table: str, schema: T.StructType, parts: list[str] | None = None) -> DataFrame:
-        """The rows of ``table``, or only those of some ``parts``; no other part is read."""
-        places = [place for p, place in self._places(table).items() if parts is None or p in parts]
+    def read(self, table: str, schema: T.StructType, parts: list[str] | None = None, since: int = 0) -> DataFrame:
+        """The rows of ``table``, or only of some ``parts`` or those written after change ``since``; no other part is read."""
+        places = [place for p, place in self._places(table, since).items() if parts is None or p in parts]
         if not places:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*places)
@@ -65,8 +81,7 @@ class Versions:
 
         Each table has a column ``part`` and holds the new rows of these parts.
         """
-        entries = self._log()
-        number = 1 + (entries.agg(F.coalesce(F.max("number"), F.lit(0))).first()[0] if entries is not None else 0)
+        number = 1 + self.last_change()
         version, filled = f"{number}-{uuid.uuid4().hex[:8]}", {p: [] for p in touched}
         for name, rows in tables.items():
             folder = f"{self.path}/{name}/version={version}"

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.config import RunParams
-from ledgerwatch.operators import journal, rollup
+from ledgerwatch.operators import detect, journal, ledger, rollup
 from ledgerwatch.plans import jobs
 from ledgerwatch.plans.nightly import Books, nightly_load
+from ledgerwatch.plans.standing import Baselines, standing_detection
 from ledgerwatch.sources import store as stores
 from ledgerwatch.sources.store import FindingsStore
 from ledgerwatch.sources.tables import POSTINGS_SCHEMA
@@ -67,6 +68,22 @@ def test_nightly_loads_keep_the_books_up_to_date(spark, scratch):
         assert contents(nightly_load(postings, accounts, books)) == contents(log)
 
 
+def test_baselines_follow_loads_and_expired_days(spark, scratch):
+    postings, _ = extracts(spark)
+    accounts, books = fx.accounts(spark), Books(spark, f"{scratch}/books")
+    # Runs go on, stand still, and go back; the loads before them change older days too.
+    for loaded, as_of in [(2, datetime(2024, 3, 1, 9)), (4, datetime(2024, 3, 7, 9)), (4, datetime(2024, 3, 7, 9)),
+                          (9, datetime(2024, 6, 3, 0)), (9, datetime(2024, 4, 2, 15))]:
+        nightly_load(postings.where(F.col("loaded_at") < F.lit(datetime(2024, 5, loaded))), accounts, books)
+        stats = detect.account_stats(ledger.transactions(books.journal(), accounts, as_of, 30))
+        expected = contents(stats.select("account_id", "txn_count", "total_amount", "avg_amount"))
+        assert contents(Baselines(books).at(as_of, 30)) == expected and expected
+    flagged = standing_detection(books, accounts, 50.0, datetime(2024, 4, 2, 15), 30)
+    same = detect.anomalies(books.journal(), accounts, 50.0, datetime(2024, 4, 2, 15), 30)
+    columns = ["account_id", "posted_at", "amount", "txn_count", "avg_amount", "deviation_pct"]
+    assert contents(flagged.select(columns)) == contents(same.select(columns)) and flagged.count()
+
+
 def test_a_load_that_fails_midway_is_not_seen(spark, scratch, monkeypatch):
     postings, _ = extracts(spark)
     accounts, books = fx.accounts(spark), Books(spark, f"{scratch}/books")
