@@ -16,14 +16,19 @@ from ledgerwatch.operators.execution import frozen
 
 
 def ends(parent: DataFrame) -> DataFrame:
-    """Follow ``node -> up`` pointers, which always decrease, to their ends."""
+    """Follow ``node -> up`` pointers, which always decrease, to their ends.
+
+    Pointers that have reached their end rest while longer chains go on.
+    """
+    done, going = parent.filter("node = up"), parent.filter("node != up")
     while True:
-        above = parent.select(F.col("node").alias("up"), F.col("up").alias("upper"))
-        jumped = frozen(parent.join(above, "up").select("node", F.col("upper").alias("up"),
-                                                        (F.col("upper") != F.col("up")).alias("moved")))
-        parent = jumped.select("node", "up")
-        if jumped.filter("moved").isEmpty():
-            return parent
+        above = done.union(going).select(F.col("node").alias("up"), F.col("up").alias("upper"))
+        jumped = frozen(going.join(above, "up").select("node", F.col("upper").alias("up"),
+                                                       (F.col("upper") != F.col("up")).alias("moved")))
+        done = done.union(jumped.filter("NOT moved").select("node", "up"))
+        going = jumped.filter("moved").select("node", "up")
+        if going.isEmpty():
+            return done
 
 
 def components(links: DataFrame) -> DataFrame:
