@@ -21,14 +21,6 @@ from ledgerwatch.operators.order import first_rows
 
 ROLLUP_KEYS = ("account_id", "account_number", "account_name", "posted_at")
 
-# Stored rollups are partitioned by posting month, so an upsert rewrites only
-# the months that received postings.
-ROLLUP_PARTITION = "posted_month"
-
-
-def rollup_partition() -> F.Column:
-    return F.trunc(F.to_date("posted_at"), "month")
-
 
 def rollup_lines(postings: DataFrame, accounts: DataFrame, as_of: datetime,
                  years: int = ROLLUP_LOOKBACK_YEARS) -> DataFrame:
