@@ -31,11 +31,11 @@ from ledgerwatch.operators.execution import scratch_dir
 # How a byte-level tokenizer cuts a text into words.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+# A word always begins at a space before anything but white space.
+GAP = r" (?=\P{White_Space})"
 # Frequent words in the lexicon, and words that a task remembers at a time.
 LEXICON_WORDS = 50_000
 REMEMBERED = 400_000
-# About so many documents are looked at to find the frequent words.
-LEARNED_FROM = 20_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -220,29 +220,41 @@ def _share(spark: SparkSession, data: bytes, name: str) -> str:
     return name
 
 
+def count_words(texts: Iterator[str]) -> Iterator[Counter]:
+    """How often each word occurs, in several tables if there are very many words.
+
+    What stands between two gaps is counted as a whole and cut into words only once.
+    """
+    split, gap = regex.compile(SPLIT), regex.compile(GAP)
+    counts, after_gap = Counter(), Counter()
+
+    def total() -> Counter:
+        for part, n in after_gap.items():
+            for word in split.findall(f" {part}"):
+                counts[word] += n
+        return counts
+
+    for text in texts:
+        first, *rest = gap.split(text)
+        counts.update(split.findall(first))
+        after_gap.update(rest)
+        if len(counts) + len(after_gap) > REMEMBERED:
+            yield total()
+            counts, after_gap = Counter(), Counter()
+    yield total()
+
+
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words, at most ``limit``, of a sample of about ``LEARNED_FROM`` texts.
+    """The most frequent words of all texts, at most ``limit``.
 
-    Ties go to the smaller word.  A word that occurs once is not frequent.  The
-    sample decides only which words are looked up instead of merged.
+    Ties go to the smaller word.  A word that occurs once is not frequent.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, counts = regex.compile(SPLIT), Counter()
+        texts = (text or "" for batch in batches for piece in pieces(batch) for text in piece["text"].to_pylist())
+        for counts in count_words(texts):
+            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
-        def out():
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
-                                              ["word", "n"])
-        for batch in batches:
-            for piece in pieces(batch):
-                for text in piece["text"].to_pylist():
-                    counts.update(split.findall(text or ""))
-                if len(counts) > REMEMBERED:
-                    yield out()
-                    counts.clear()
-        yield out()
-
-    sample = docs.select("text").sample(min(1.0, LEARNED_FROM / max(docs.count(), 1)), seed=3)
-    counted = sample.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).filter("n > 1")
+    counted = docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).filter("n > 1")
     return [r.word for r in counted.orderBy(F.desc("n"), "word").limit(limit).select("word").collect()]
 
 

@@ -3,8 +3,10 @@
 import hashlib
 import os
 import re
+from collections import Counter
 
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 from ledgerwatch.llm import bpe, jaccard, latent, licences, mixing, pii, quality, toxicity
@@ -105,6 +107,16 @@ def test_tokens_equal_the_public_tokenizer(docs):
         assert row.ids == ids and row.text == known.decode(ids, skip_special_tokens=False) == (ODD[row.doc_id] or "")
 
 
+def test_frequent_words_are_counted_in_every_text(spark):
+    # Made-up texts with odd spaces; some words occur in very few of them.
+    spaces = [" ", "  ", "\n", " \n ", "\t ", "\u3000", "\x1c", " \x1c", "\xa0 "]
+    texts = [f"{spaces[i % 9]}of{spaces[i % 7]}of, it's{spaces[i % 8]}{i}{' seldom' if i % 12_000 == 5 else ''}{spaces[i % 5]}" for i in range(30_000)]
+    want = Counter(w for t in texts for w in regex.findall(bpe.SPLIT, t))
+    assert sum(bpe.count_words(iter(texts)), Counter()) == want and want[" seldom"] == 3
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert bpe.frequent_words(docs, 100_000) == sorted((w for w in want if want[w] > 1), key=lambda w: (-want[w], w.encode()))
+
+
 def test_licences(docs):
     found = {r.doc_id: r for r in licences.licence_labels(docs).collect()}
     assert (found[17].n_words, found[17].n_base, found[17].first_word, found[17].last_word) == (9, 2, 0, 4)
