@@ -36,6 +36,8 @@ GAP = r" (?=\P{White_Space})"
 # Frequent words in the lexicon, and words that a task remembers at a time.
 LEXICON_WORDS = 50_000
 REMEMBERED = 400_000
+# Words of more bytes are merged with a queue, shorter ones by looking at all pairs.
+SHORT = 100
 
 
 def byte_letters() -> dict[str, int]:
@@ -62,9 +64,26 @@ class Vocabulary:
             self.byte[b] = ids[letter]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["model"]["merges"])
         self.merge = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.rank = {pair: rank for pair, (rank, _) in self.merge.items()}
+        self.joined = {rank: joined for rank, joined in self.merge.values()}
 
     def ids(self, word: bytes) -> list[int]:
         """Merge the neighbouring pair of lowest rank, leftmost first, until none is left."""
+        if len(word) > SHORT:
+            return self._long_ids(word)
+        ids, rank, none = [self.byte[b] for b in word], self.rank.get, float("inf")
+        ranks = [rank(pair, none) for pair in zip(ids, ids[1:])]
+        while ranks and (lowest := min(ranks)) < none:
+            i = ranks.index(lowest)
+            ids[i:i + 2] = [self.joined[lowest]]
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank((ids[i], ids[i + 1]), none)
+            if i:
+                ranks[i - 1] = rank((ids[i - 1], ids[i]), none)
+        return ids
+
+    def _long_ids(self, word: bytes) -> list[int]:
         ids, merge = [self.byte[b] for b in word], self.merge
         after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
         queue = [(*merge[p], i, p) for i, p in enumerate(zip(ids, ids[1:])) if p in merge]

@@ -117,6 +117,13 @@ def test_frequent_words_are_counted_in_every_text(spark):
     assert bpe.frequent_words(docs, 100_000) == sorted((w for w in want if want[w] > 1), key=lambda w: (-want[w], w.encode()))
 
 
+def test_short_and_long_words_are_merged_alike():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = bpe.Vocabulary(file.read())
+    for word in ("", "a", " internationalisation", "aaaaaaaaaaaaa", "é😀é", "thethethethe" * 8):
+        assert vocabulary.ids(word.encode()) == vocabulary._long_ids(word.encode())
+
+
 def test_licences(docs):
     found = {r.doc_id: r for r in licences.licence_labels(docs).collect()}
     assert (found[17].n_words, found[17].n_base, found[17].first_word, found[17].last_word) == (9, 2, 0, 4)
