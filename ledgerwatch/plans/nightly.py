@@ -122,8 +122,10 @@ def nightly_load(postings: DataFrame, accounts: DataFrame, books: Books) -> Data
     current = frozen(current.select(*STATE_SCHEMA.names))
     # Months are few.  A posting may have moved from one to another.
     touched = sorted(r[0] for r in current.unionByName(old).select(month_part()).distinct().collect())
-    same = books.everything(touched).join(ids, "posting_id", "left_anti")
-    now = frozen(current.unionByName(same).withColumn(PART, month_part()))
+    now = current.withColumn(PART, month_part())
+    if not {*books.tables.parts("journal"), *books.tables.parts("quarantine")}.isdisjoint(touched):
+        same = books.everything(touched).join(ids, "posting_id", "left_anti")
+        now = frozen(now.unionByName(same.withColumn(PART, month_part())))
     usable = lambda rows: rows.where("reject_reason IS NULL")
     good = usable(now)
     # No other change loads these dates, so its moves get a part that stays.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.config import RunParams
 from ledgerwatch.operators import detect, journal, ledger, rollup
+from ledgerwatch.operators.execution import frozen
 from ledgerwatch.plans import jobs
 from ledgerwatch.plans.nightly import Books, nightly_load
 from ledgerwatch.plans.standing import Baselines, standing_detection
@@ -141,3 +142,16 @@ def test_backfill_replaces_the_runs_of_one_company(spark, scratch):
     again = {r.as_of: r for r in jobs.findings_backfill(inp, times, store, P).collect()}
     assert all(again[t].removed == first[t].saved == again[t].saved for t in first)
     assert contents(store.read()) == history and store.quarantined().where(F.col("company") == P.company).count() == 2
+
+
+def test_a_first_load_puts_postings_aside_only_twice(spark, scratch, monkeypatch):
+    postings, _ = extracts(spark, days=1)
+    sizes = []
+
+    def counted(df):
+        kept = frozen(df)
+        sizes.append(kept.count())
+        return kept
+    monkeypatch.setattr("ledgerwatch.plans.nightly.frozen", counted)
+    nightly_load(postings, fx.accounts(spark), Books(spark, f"{scratch}/books"))
+    assert sum(sizes) == 2 * postings.select("posting_id").distinct().count()
