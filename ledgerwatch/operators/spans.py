@@ -9,7 +9,8 @@ runs.  Everything that a replay needs follows from the two ends of these spans:
 - A posting is compared with its account's baselines where they are, packed in
   blocks of runs, and its flags are kept as spans too.
 
-Neither postings nor flags are copied to every run.
+Neither postings nor flags are copied to every run.  Where a result lists the
+findings of each run, they stay packed until it is written.
 """
 
 from __future__ import annotations
@@ -24,6 +25,24 @@ from ledgerwatch.operators.ledger import with_accounts
 # Runs whose baselines are packed into one row.
 BLOCK = 64
 
+# Runs whose findings are packed into one row.  Days of the findings history are
+# written in groups of this size.
+PACK = 16
+
+
+def _may(cut: Column) -> Column:
+    """Whether ``amount`` may reach ``cut``.  Margins are far above the rounding errors of doubles; in between, decimals decide."""
+    return F.col("amount").cast("double") >= cut - F.abs(cut) * 1e-9
+
+
+def _surely(cut: Column) -> Column:
+    """Whether ``amount`` is above ``cut`` beyond doubt."""
+    return F.col("amount").cast("double") >= cut + F.abs(cut) * 1e-9
+
+
+def deviation_pct(amount: Column, average: Column) -> Column:
+    return (amount.cast("double") - average) / average * 100.0
+
 
 class Schedule:
     """Run times, numbered from 0 in order.  ``runs`` has the ``number`` of every run."""
@@ -85,40 +104,64 @@ class Schedule:
             F.sum(F.col("entered") - F.col("expired")).over(so_far).alias("txn_count"),
             F.sum(F.col("entered_amount") - F.col("expired_amount")).over(so_far).cast("decimal(29,2)").alias("total_amount"))
 
-    def flagged(self, lines: DataFrame, baselines: DataFrame, threshold: float, stats: bool = False) -> DataFrame:
-        """The spans of runs, ``begin`` to before ``end``, in which each posting is flagged.
-
-        With ``stats``, a span has one baseline, which is added.  Otherwise spans
-        may touch each other, but never overlap.
-        """
+    def _candidates(self, lines: DataFrame, baselines: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame, bool]:
+        """Baselines with the least amount that they flag, the ``lines`` that one of them may flag, and whether accounts are few."""
         cut = F.col("total_amount").cast("double") * ((100.0 + float(threshold)) / 100.0) / F.col("txn_count")
         cuts = frozen(baselines.where("txn_count > 0").withColumn("cut", cut))
         lowest = cuts.groupBy("account_id").agg(F.min("cut").alias("lowest"))
-        amount = F.col("amount").cast("double")
-        # The margins are far above the rounding errors of doubles; in between, decimals decide.
-        may = lambda c: amount >= F.col(c) - F.abs(c) * 1e-9
         few_accounts = is_bounded(lowest)
-        candidates = lines.join(dimension(lowest, few_accounts), "account_id").where(may("lowest")).drop("lowest")
+        return cuts, lines.join(dimension(lowest, few_accounts), "account_id").where(_may(F.col("lowest"))).drop("lowest"), few_accounts
+
+    def flagged(self, lines: DataFrame, baselines: DataFrame, threshold: float) -> DataFrame:
+        """The spans of runs, ``begin`` to before ``end``, in which each posting is flagged.
 
+        Spans may touch each other, but never overlap.
+        """
+        cuts, candidates, few_accounts = self._candidates(lines, baselines, threshold)
         blocks = lambda a, b: F.explode(F.sequence(F.floor(F.col(a) / BLOCK), F.floor((F.col(b) - 1) / BLOCK)))
         packed = cuts.withColumn("block", blocks("number", "next")).groupBy("account_id", "block").agg(
             F.collect_list(F.struct("number", "next", "txn_count", "total_amount")).alias("known"), F.min("cut").alias("low"), F.max("cut").alias("high"))
         small = few_accounts and is_bounded(cuts, broadcast_max_rows(self.spark))
-        pairs = candidates.withColumn("block", blocks("first", "until")).join(dimension(packed, small), ["account_id", "block"]).where(may("low"))
+        pairs = candidates.withColumn("block", blocks("first", "until")).join(dimension(packed, small), ["account_id", "block"]).where(_may(F.col("low")))
         begin = F.greatest(F.col("first"), F.col("block") * BLOCK)
         end = F.least(F.col("until"), (F.col("block") + 1) * BLOCK)
-        surely = amount >= F.col("high") + F.abs("high") * 1e-9
         exact = lambda b: flag_test(F.col("amount"), b["txn_count"], b["total_amount"], threshold)
-        span = lambda b: F.struct(F.greatest(begin, b["number"]).alias("begin"), F.least(end, b["next"]).alias("end"),
-                                  *([b["txn_count"].alias("txn_count"), b["total_amount"].alias("total_amount")] if stats else []))
+        span = lambda b: F.struct(F.greatest(begin, b["number"]).alias("begin"), F.least(end, b["next"]).alias("end"))
         there = lambda b: (b["number"] < end) & (b["next"] > begin)
-        if stats:
-            spans = F.transform(F.filter("known", lambda b: there(b) & (surely | exact(b))), span)
-        else:
-            spans = F.when(surely, F.array(F.struct(begin.alias("begin"), end.alias("end")))).otherwise(
-                F.transform(F.filter("known", lambda b: there(b) & exact(b)), span))
+        spans = F.when(_surely(F.col("high")), F.array(F.struct(begin.alias("begin"), end.alias("end")))).otherwise(
+            F.transform(F.filter("known", lambda b: there(b) & exact(b)), span))
         return pairs.withColumn("span", F.explode(spans)).select(*lines.columns, "span.*")
 
+    def packed(self, lines: DataFrame, baselines: DataFrame, threshold: float) -> DataFrame:
+        """Flagged postings with their baselines, one row for each posting and ``block`` of ``PACK`` runs.
+
+        ``averages`` has a place for each run of the block, NULL where the
+        posting is not flagged; ``counts`` has the sizes of these baselines.
+        """
+        cuts, candidates, few_accounts = self._candidates(lines, baselines, threshold)
+        number, places = F.col("number"), F.sequence(F.lit(0), F.lit(PACK - 1))
+        baseline = F.struct("cut", "txn_count", "total_amount", (F.col("total_amount").cast("double") / F.col("txn_count")).alias("avg_amount"))
+        known = (cuts.withColumn("number", F.explode(F.sequence("number", F.col("next") - 1)))
+                 .groupBy("account_id", F.floor(number / PACK).alias("block"))
+                 .agg(F.map_from_entries(F.collect_list(F.struct((number % PACK).cast("int"), baseline))).alias("at"), F.min("cut").alias("low"))
+                 .select("account_id", "block", "low", F.transform(places, lambda k: F.col("at")[k]).alias("known"))
+                 .withColumn("counts", F.transform("known", lambda b: b["txn_count"])))
+        small = few_accounts and is_bounded(cuts, broadcast_max_rows(self.spark) // PACK)
+        blocks = F.explode(F.sequence(F.floor(F.col("first") / PACK), F.floor((F.col("until") - 1) / PACK)))
+        pairs = candidates.withColumn("block", blocks).join(dimension(known, small), ["account_id", "block"]).where(_may(F.col("low")))
+        run = lambda k: F.col("block") * PACK + k
+        exact = lambda b: flag_test(F.col("amount"), b["txn_count"], b["total_amount"], threshold)
+        over = lambda b: _surely(b["cut"]) | (_may(b["cut"]) & exact(b))
+        averages = F.transform("known", lambda b, k: F.when((run(k) >= F.col("first")) & (run(k) < F.col("until")) & over(b), b["avg_amount"]))
+        return pairs.select("account_id", "account_number", "account_name", "posted_at", "amount", "block", "counts", averages.alias("averages"))
+
+    def unpacked(self, packed: DataFrame) -> DataFrame:
+        """One row for each run and flagged posting of ``packed``, with the posting's ``place`` in its block of runs."""
+        return (packed.select("*", F.posexplode("averages").alias("place", "avg_amount")).where("avg_amount IS NOT NULL")
+                .withColumn("number", F.col("block") * PACK + F.col("place")).join(dimension(self.runs, self.small), "number")
+                .withColumn("txn_count", F.col("counts")[F.col("place")])
+                .withColumn("deviation_pct", deviation_pct(F.col("amount"), F.col("avg_amount"))))
+
     def per_run(self, spans: DataFrame, begin: str, end: str, n: str, amount: str) -> DataFrame:
         """For every run time the number of ``spans`` over it and the sum of their amounts."""
         step = lambda at, sign: F.struct(F.col(at).alias("number"), F.lit(sign).alias("sign"))

@@ -144,6 +144,22 @@ def test_backfill_replaces_the_runs_of_one_company(spark, scratch):
     assert contents(store.read()) == history and store.quarantined().where(F.col("company") == P.company).count() == 2
 
 
+def test_backfill_puts_no_finding_aside_for_each_run(spark, scratch, monkeypatch):
+    lines = [(2, datetime(2024, 1, 1, hour), Decimal(900 if hour < 6 else 100), None, "") for hour in range(24)]
+    inp = jobs.Inputs(fx.postings(spark, lines), fx.accounts(spark), fx.settings(spark))
+    sizes = []
+
+    def counted(df):
+        kept = frozen(df)
+        sizes.append(kept.count())
+        return kept
+    for module in ("plans.jobs", "operators.replay", "operators.order", "sources.store"):
+        monkeypatch.setattr(f"ledgerwatch.{module}.frozen", counted)
+    times = schedule(spark, [datetime(2024, 2, 1 + day, 9) for day in range(20)])
+    done = jobs.findings_backfill(inp, times, FindingsStore(spark, f"{scratch}/findings"), P).collect()
+    assert sum(r.saved for r in done) == 6 * 20 and max(sizes) < 6 * 20
+
+
 def test_a_first_load_puts_postings_aside_only_twice(spark, scratch, monkeypatch):
     postings, _ = extracts(spark, days=1)
     sizes = []
