@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -90,6 +91,21 @@ def test_replayed_runs_are_stored_or_quarantined(spark, scratch):
     assert written + store.quarantined().count() == found.count()
 
 
+def test_packed_runs_are_stored_like_single_rows(spark, scratch):
+    rng = random.Random(3)  # made-up postings; account 1 has no name, so its findings are quarantined
+    lines = [(rng.choice([1, 2, 2, 2, 3]), datetime(2024, 1, 1) + timedelta(hours=rng.randint(0, 2400)), Decimal(rng.randint(1, 900)), None, "")
+             for _ in range(300)]
+    inp = jobs.Inputs(fx.postings(spark, lines), fx.accounts(spark, dict(fx.NAMES) | {1: None}), fx.settings(spark))
+    days = [datetime(2024, 1, 20, 9) + timedelta(days=d) for d in range(18)]
+    times = schedule(spark, days + days[5:7])  # two runs are repeated
+    single, packed = (FindingsStore(spark, f"{scratch}/{name}") for name in ("single", "packed"))
+    found = replay.scheduled_replay(inp.postings, inp.accounts, times, 50.0)
+    jobs.replay_to_history(found, single, 50.0, RunParams().company)
+    assert sorted(jobs.scheduled_runs(inp, times, packed, RunParams()).collect()) == sorted(found.collect())
+    assert sorted(packed.read().collect()) == sorted(single.read().collect())
+    assert Counter(packed.quarantined().drop("broken_rules").collect()) == Counter(single.quarantined().drop("broken_rules").collect())
+
+
 def test_no_flags_no_write(spark, scratch):
     store = FindingsStore(spark, f"{scratch}/findings")
     inp = jobs.Inputs(fx.postings(spark), fx.accounts(spark), fx.settings(spark, "101"))
